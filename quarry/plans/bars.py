@@ -209,3 +209,78 @@ def beer_popularity_rank_job(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_drinkers_per_bar_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct drinkers per bar."""
     return approx_distinct_drinkers_per_bar(_frequents(spark, root))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw line tables (views sells, frequents, likes) stating
+# what each job returns; the tests compare the jobs with it.
+
+PARSED_BAR_LINES_SQL = r"""
+WITH sells_split AS (
+  SELECT line, string_split(line, ',') AS f FROM sells
+), sells_parsed AS (
+  SELECT f[1] AS bar, f[2] AS beer, regexp_replace(f[3], '^\s+|\s+$', '', 'g') AS p
+  FROM sells_split WHERE len(f) = 3 AND line <> 'bar,beer,price'
+), parsed_sells AS (
+  SELECT bar, beer, CAST(p AS INTEGER) AS price FROM sells_parsed
+  WHERE regexp_full_match(p, '[+-]?[0-9]+') AND TRY_CAST(p AS INTEGER) IS NOT NULL
+), parsed_frequents AS (
+  SELECT string_split(line, ',')[1] AS drinker, string_split(line, ',')[2] AS bar FROM frequents
+  WHERE len(string_split(line, ',')) = 2 AND line <> 'drinker,bar'
+), parsed_likes AS (
+  SELECT string_split(line, ',')[1] AS drinker, string_split(line, ',')[2] AS beer FROM likes
+  WHERE len(string_split(line, ',')) = 2 AND line <> 'drinker,beer'
+)
+"""
+
+PARSE_SELLS_SQL = PARSED_BAR_LINES_SQL + "SELECT bar, beer, price FROM parsed_sells"
+
+CHEAP_BRAND_BARS_SQL = PARSED_BAR_LINES_SQL + """
+SELECT bar, CAST(count(*) AS BIGINT) AS count FROM parsed_sells
+WHERE starts_with(beer, 'Bud') GROUP BY bar HAVING max(price) <= 5
+"""
+
+AVG_PRICE_BY_BAR_SQL = PARSED_BAR_LINES_SQL + """
+SELECT bar, avg(CAST(price AS DOUBLE)) AS average_price FROM parsed_sells GROUP BY bar
+"""
+
+DRINKERS_WITHOUT_LIKES_SQL = PARSED_BAR_LINES_SQL + """
+SELECT DISTINCT drinker FROM parsed_frequents
+WHERE drinker NOT IN (SELECT drinker FROM parsed_likes)
+"""
+
+LIKED_AND_AVAILABLE_SQL = PARSED_BAR_LINES_SQL + """
+SELECT DISTINCT l.drinker, l.beer FROM parsed_likes l
+JOIN parsed_sells s ON s.beer = l.beer
+JOIN parsed_frequents f ON f.drinker = l.drinker AND f.bar = s.bar
+"""
+
+BAR_BEER_MENU_SQL = PARSED_BAR_LINES_SQL + """
+SELECT bar, list_sort(list_distinct(list(beer))) AS beers, CAST(count(*) AS BIGINT) AS num_lines,
+       min(price) AS min_price, max(price) AS max_price
+FROM parsed_sells GROUP BY bar
+"""
+
+BEER_DEMAND_SUPPLY_SQL = PARSED_BAR_LINES_SQL + """
+, demand AS (SELECT beer, count(DISTINCT drinker) AS n FROM parsed_likes GROUP BY beer)
+, supply AS (SELECT beer, count(DISTINCT bar) AS n, avg(CAST(price AS DOUBLE)) AS p FROM parsed_sells GROUP BY beer)
+SELECT coalesce(d.beer, s.beer) AS beer, CAST(coalesce(d.n, 0) AS BIGINT) AS num_drinkers,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS num_bars, s.p AS avg_price
+FROM demand d FULL OUTER JOIN supply s ON d.beer = s.beer
+"""
+
+REJECTED_BAR_LINES_SQL = r"""
+WITH s AS (SELECT line, string_split(line, ',') AS f FROM sells)
+SELECT 'sells' AS source, line,
+       CASE WHEN line = 'bar,beer,price' THEN 'header' WHEN len(f) <> 3 THEN 'arity' ELSE 'price' END AS reason
+FROM s
+WHERE line = 'bar,beer,price' OR len(f) <> 3
+   OR NOT regexp_full_match(regexp_replace(f[3], '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+   OR TRY_CAST(regexp_replace(f[3], '^\s+|\s+$', '', 'g') AS INTEGER) IS NULL
+UNION ALL
+SELECT 'frequents', line, CASE WHEN line = 'drinker,bar' THEN 'header' ELSE 'arity' END
+FROM frequents WHERE line = 'drinker,bar' OR len(string_split(line, ',')) <> 2
+UNION ALL
+SELECT 'likes', line, CASE WHEN line = 'drinker,beer' THEN 'header' ELSE 'arity' END
+FROM likes WHERE line = 'drinker,beer' OR len(string_split(line, ',')) <> 2
+"""

@@ -408,3 +408,210 @@ def approx_score_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 def sample_inspections_by_grade_job(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Stratified one-percent sample of current inspections per grade."""
     return sample_inspections_by_grade(current_of(spark, root), fraction, seed)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables (views inspections, violations) stating what
+# each job returns; the tests compare the jobs with it.
+
+_DATE_OK = r"""regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND substr({c}, 1, 4) <> '0000'"""
+
+_INT_OK = r"""(regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS INTEGER) IS NOT NULL)"""
+
+KEPT_ROWS_SQL = (
+    r"""
+WITH ins AS (
+  SELECT *, regexp_replace(score, '^\s+|\s+$', '', 'g') AS s_txt,
+         regexp_replace(service_code, '^\s+|\s+$', '', 'g') AS sc_txt,
+         regexp_replace(program_element_pe, '^\s+|\s+$', '', 'g') AS pe_txt
+  FROM inspections
+), kept_inspections AS (
+  SELECT serial_number, CAST(try_strptime(activity_date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS activity_date,
+         facility_name, TRY_CAST(s_txt AS INTEGER) AS score, grade,
+         CASE WHEN """
+    + _INT_OK.format(c="sc_txt")
+    + r""" THEN TRY_CAST(sc_txt AS INTEGER) END AS service_code,
+         service_description, employee_id, facility_address, facility_city, facility_id, facility_state,
+         facility_zip, owner_id, owner_name, pe_description,
+         CASE WHEN """
+    + _INT_OK.format(c="pe_txt")
+    + r""" THEN TRY_CAST(pe_txt AS INTEGER) END AS program_element_pe,
+         program_name, program_status, record_id, src_file, src_line
+  FROM ins
+  WHERE regexp_full_match(serial_number, '[A-Za-z0-9]{9}') AND """
+    + _DATE_OK.format(c="activity_date")
+    + r"""
+    AND """
+    + _INT_OK.format(c="s_txt")
+    + r""" AND TRY_CAST(s_txt AS INTEGER) BETWEEN 0 AND 100
+), vio AS (
+  SELECT *, regexp_replace(score, '^\s+|\s+$', '', 'g') AS s_txt,
+         regexp_replace(points, '^\s+|\s+$', '', 'g') AS p_txt
+  FROM violations
+), kept_violations AS (
+  SELECT serial_number, CAST(try_strptime(activity_date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS activity_date,
+         facility_name, violation_code, violation_description, violation_status,
+         CASE WHEN p_txt = '' THEN NULL ELSE TRY_CAST(p_txt AS INTEGER) END AS points, grade,
+         facility_address, facility_city, facility_id, facility_state, facility_zip, employee_id, owner_id,
+         owner_name, pe_description, program_element_pe, program_name, program_status, record_id,
+         TRY_CAST(s_txt AS INTEGER) AS score, service_code, service_description, row_id, src_file, src_line
+  FROM vio
+  WHERE regexp_full_match(serial_number, '[A-Za-z0-9]{9}') AND """
+    + _DATE_OK.format(c="activity_date")
+    + r"""
+    AND """
+    + _INT_OK.format(c="s_txt")
+    + r""" AND TRY_CAST(s_txt AS INTEGER) BETWEEN 0 AND 100
+    AND (p_txt = '' OR """
+    + _INT_OK.format(c="p_txt")
+    + r""")
+), current_inspections AS (
+  SELECT * FROM kept_inspections
+  QUALIFY row_number() OVER (PARTITION BY serial_number ORDER BY src_file DESC, src_line DESC) = 1
+), unique_violations AS (
+  SELECT DISTINCT * EXCLUDE (src_file, src_line) FROM kept_violations
+)
+"""
+)
+
+LOAD_INSPECTIONS_SQL = KEPT_ROWS_SQL + "SELECT * FROM kept_inspections"
+
+REJECTED_INSPECTION_ROWS_SQL = (
+    r"""
+WITH ins AS (SELECT *, regexp_replace(score, '^\s+|\s+$', '', 'g') AS s_txt FROM inspections)
+SELECT src_file, src_line, serial_number,
+       CASE WHEN NOT coalesce(regexp_full_match(serial_number, '[A-Za-z0-9]{9}'), false) THEN 'bad_serial'
+            WHEN NOT coalesce("""
+    + _DATE_OK.format(c="activity_date")
+    + r""", false) THEN 'bad_date'
+            ELSE 'bad_score' END AS reason,
+       score AS raw_score, activity_date AS raw_date
+FROM ins
+WHERE NOT coalesce(regexp_full_match(serial_number, '[A-Za-z0-9]{9}') AND """
+    + _DATE_OK.format(c="activity_date")
+    + " AND "
+    + _INT_OK.format(c="s_txt")
+    + r""" AND TRY_CAST(s_txt AS INTEGER) BETWEEN 0 AND 100, false)
+"""
+)
+
+LOAD_VIOLATIONS_SQL = KEPT_ROWS_SQL + """
+SELECT serial_number, activity_date, facility_name, violation_code, violation_description, violation_status,
+       points, grade, facility_id, owner_id, owner_name, score,
+       CASE WHEN regexp_full_match(trim(service_code), '[+-]?[0-9]+') THEN TRY_CAST(trim(service_code) AS INTEGER) END
+         AS service_code,
+       CASE WHEN regexp_full_match(trim(program_element_pe), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(program_element_pe) AS INTEGER) END AS program_element_pe,
+       row_id, src_file, src_line
+FROM kept_violations
+"""
+
+CURRENT_INSPECTIONS_SQL = KEPT_ROWS_SQL + """
+SELECT serial_number, activity_date, facility_name, score, grade, facility_id, facility_city, owner_id,
+       owner_name, employee_id, service_code, src_file, src_line
+FROM current_inspections
+"""
+
+AVG_SCORE_BY_GRADE_SQL = KEPT_ROWS_SQL + """
+SELECT min(grade) AS grade, avg(CAST(score AS DOUBLE)) AS avg_score
+FROM kept_inspections WHERE grade <> '' GROUP BY upper(grade)
+"""
+
+TOP_SCORING_FACILITIES_SQL = KEPT_ROWS_SQL + """
+SELECT min(facility_name) AS facility_name FROM kept_inspections
+WHERE score >= ALL (SELECT score FROM kept_inspections) GROUP BY lower(facility_name)
+"""
+
+MOST_CITED_FACILITIES_SQL = KEPT_ROWS_SQL + """
+SELECT min(facility_name) AS facility_name, CAST(count(*) AS BIGINT) AS num_violations
+FROM kept_violations GROUP BY lower(facility_name)
+HAVING count(*) >= (SELECT max(c) FROM (SELECT count(*) AS c FROM kept_violations GROUP BY facility_id))
+"""
+
+CLEAN_FACILITIES_SQL = KEPT_ROWS_SQL + """
+SELECT min(facility_name) AS facility_name FROM kept_inspections
+WHERE facility_id NOT IN (SELECT facility_id FROM kept_violations)
+GROUP BY lower(facility_name)
+"""
+
+EXPORT_CLEAN_FACILITIES_SQL = KEPT_ROWS_SQL + """
+SELECT min(facility_name) AS line FROM kept_inspections
+WHERE facility_id NOT IN (SELECT facility_id FROM kept_violations)
+GROUP BY lower(facility_name)
+"""
+
+FACILITIES_WITH_VIOLATION_SQL = KEPT_ROWS_SQL + """
+SELECT min(facility_name) AS facility_name FROM kept_violations
+WHERE contains(lower(facility_name), 'cafe') AND lower(violation_code) = 'f030'
+GROUP BY lower(facility_name)
+"""
+
+INSPECTION_VIOLATION_SUMMARY_SQL = KEPT_ROWS_SQL + """
+, pairs AS (SELECT DISTINCT serial_number, row_id, points FROM unique_violations)
+, per AS (SELECT serial_number, count(DISTINCT row_id) AS n, sum(points) AS p FROM pairs GROUP BY serial_number)
+SELECT c.serial_number, c.facility_id, c.activity_date, c.score,
+       CAST(coalesce(per.n, 0) AS BIGINT) AS num_violations, CAST(coalesce(per.p, 0) AS BIGINT) AS total_points
+FROM current_inspections c LEFT JOIN per ON per.serial_number = c.serial_number
+"""
+
+FACILITY_LATEST_INSPECTION_SQL = KEPT_ROWS_SQL + """
+SELECT facility_id, serial_number, activity_date, score, grade,
+       CAST(count(*) OVER (PARTITION BY facility_id) AS BIGINT) AS num_inspections
+FROM current_inspections
+QUALIFY row_number() OVER (PARTITION BY facility_id ORDER BY activity_date DESC, serial_number DESC) = 1
+"""
+
+REPEAT_VIOLATION_FACILITIES_SQL = KEPT_ROWS_SQL + """
+SELECT facility_id, violation_code, CAST(count(DISTINCT serial_number) AS BIGINT) AS num_inspections,
+       min(activity_date) AS first_date, max(activity_date) AS last_date
+FROM kept_violations GROUP BY facility_id, violation_code HAVING count(DISTINCT serial_number) >= 3
+"""
+
+VIOLATION_CODE_TOP_K_SQL = KEPT_ROWS_SQL + """
+, counted AS (
+  SELECT CAST(year(activity_date) AS INTEGER) AS year, violation_code, CAST(count(*) AS BIGINT) AS num_citations
+  FROM unique_violations GROUP BY 1, 2
+)
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY num_citations DESC, violation_code) AS INTEGER) AS rank,
+       violation_code, num_citations
+FROM counted
+QUALIFY rank <= 5
+"""
+
+OWNER_FACILITY_STATS_SQL = KEPT_ROWS_SQL + """
+SELECT owner_id, min(owner_name) AS owner_name, CAST(count(DISTINCT facility_id) AS BIGINT) AS num_facilities,
+       CAST(count(*) AS BIGINT) AS num_inspections, avg(CAST(score AS DOUBLE)) AS avg_score
+FROM current_inspections GROUP BY owner_id
+"""
+
+MONTHLY_SCORE_TREND_SQL = KEPT_ROWS_SQL + """
+SELECT CAST(date_trunc('month', activity_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS num_inspections,
+       avg(CAST(score AS DOUBLE)) AS avg_score, avg(CASE WHEN upper(grade) = 'A' THEN 1.0 ELSE 0.0 END) AS share_a
+FROM current_inspections GROUP BY 1
+"""
+
+INSPECTOR_WORKLOAD_SQL = KEPT_ROWS_SQL + """
+SELECT employee_id, CAST(year(activity_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS num_inspections,
+       CAST(count(DISTINCT facility_id) AS BIGINT) AS num_facilities, avg(CAST(score AS DOUBLE)) AS avg_score,
+       avg(CASE WHEN upper(grade) = 'A' THEN 1.0 ELSE 0.0 END) AS share_a
+FROM current_inspections GROUP BY 1, 2
+"""
+
+FACILITY_NAME_VARIANTS_SQL = KEPT_ROWS_SQL + """
+SELECT facility_id, list_sort(list_distinct(list(facility_name))) AS spellings, CAST(count(*) AS BIGINT) AS num_rows
+FROM kept_inspections GROUP BY facility_id HAVING count(DISTINCT facility_name) > 1
+"""
+
+CHAIN_SCORE_SUMMARY_SQL = KEPT_ROWS_SQL + """
+SELECT regexp_replace(lower(facility_name), ' #[0-9]+$', '') AS stem,
+       CAST(count(DISTINCT facility_id) AS BIGINT) AS num_facilities, CAST(count(*) AS BIGINT) AS num_inspections,
+       avg(CAST(score AS DOUBLE)) AS avg_score, min(score) AS min_score
+FROM current_inspections GROUP BY 1 HAVING count(DISTINCT facility_id) >= 2
+"""
+
+VIOLATIONS_WITHOUT_INSPECTION_SQL = KEPT_ROWS_SQL + """
+SELECT serial_number, violation_code, row_id, CAST(count(*) AS BIGINT) AS num_rows, min(src_file) AS first_file
+FROM kept_violations WHERE serial_number NOT IN (SELECT serial_number FROM kept_inspections)
+GROUP BY 1, 2, 3
+"""
