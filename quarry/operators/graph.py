@@ -1,11 +1,14 @@
 """Iterative graph operators on edge tables: connected components and PageRank.
 
-Both iterate as DataFrame joins and aggregates. The edge table is hash
-partitioned by source once and checkpointed, and every iteration's result is
-checkpointed too (in the session's checkpoint folder), which cuts the lineage
-so a lost executor recomputes at most one iteration and the plan stays small.
-Each iteration needs one small action to test convergence; no vertex or edge
-data is collected to the driver.
+Both iterate as DataFrame joins and aggregates. The edge table is salted and
+hash partitioned once and checkpointed: every edge gets a salt from a hash of
+its destination, and the vertex values it joins with are replicated once per
+salt, so the edges of a node with a huge degree (a bar that a third of all
+drinkers visit) are spread over ``salts`` tasks instead of one. Every
+iteration's result is checkpointed too (in the session's checkpoint folder),
+which cuts the lineage so a lost executor recomputes at most one iteration and
+the plan stays small. Each iteration needs one small action to test
+convergence; no vertex or edge data is collected to the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +25,19 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return fwd.unionByName(back).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def _salted_edges(edges: DataFrame, salts: int, parts: int) -> DataFrame:
+    """Edges with a ``salt`` column, hash partitioned by ``(src, salt)`` and checkpointed."""
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int"))
+    return cut_lineage(salted.repartition(parts, "src", "salt"))
+
+
+def _per_salt(values: DataFrame, key: str, salts: int) -> DataFrame:
+    """Vertex values repeated once per salt, renamed so they join salted edges on ``(src, salt)``."""
+    spread = F.broadcast(values.sparkSession.range(salts).select(F.col("id").cast("int").alias("salt")))
+    return values.withColumnRenamed(key, "src").crossJoin(spread)
+
+
+def connected_components(edges: DataFrame, max_iterations: int = 200, salts: int = 8) -> DataFrame:
     """``(node, component)`` for an undirected graph given as ``(src, dst)`` rows.
 
     ``component`` is the smallest node id (binary string order) in the node's
@@ -34,7 +49,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     adjacency = _both_directions(edges)
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adjacency = cut_lineage(adjacency.repartition(parts, "src"))
+    adjacency = _salted_edges(adjacency, salts, parts)
 
     labels = nodes.join(
         adjacency.groupBy("src").agg(F.min("dst").alias("__m")), nodes["node"] == F.col("src"), "left"
@@ -43,7 +58,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
 
     for _ in range(max_iterations):
         spread = (
-            adjacency.join(labels, adjacency["src"] == labels["node"])
+            adjacency.join(_per_salt(labels, "node", salts), ["src", "salt"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("__nbr"))
         )
@@ -69,6 +84,7 @@ def pagerank(
     max_iterations: int = 1000,
     initial: DataFrame | None = None,
     steps_per_checkpoint: int = 8,
+    salts: int = 8,
 ) -> DataFrame:
     """``(node, score)``: PageRank of a directed graph given as ``(src, dst)`` rows.
 
@@ -96,8 +112,8 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     has_dangling = nodes.where("dangling").limit(1).count() > 0
-    weighted = cut_lineage(
-        e.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("__deg")).alias("w")).repartition(parts, "src")
+    weighted = _salted_edges(
+        e.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("__deg")).alias("w")), salts, parts
     )
     base = F.lit((1.0 - damping) / n)
     if initial is None:
@@ -113,7 +129,7 @@ def pagerank(
         cur = ranks
         for _ in range(min(block, max_iterations - done)):
             contrib = (
-                weighted.join(cur.withColumnRenamed("node", "src"), "src")
+                weighted.join(_per_salt(cur, "node", salts), ["src", "salt"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("score") * F.col("w")).alias("__c"))
             )
