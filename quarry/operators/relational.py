@@ -113,3 +113,19 @@ def min_spelling_by_lower(df: DataFrame, col: str, *aggs: Column) -> DataFrame:
 def distinct_count_with_null(col: str) -> Column:
     """Distinct values of ``col`` where NULL counts as one value."""
     return F.count_distinct(F.struct(F.col(col)))
+
+
+def spread_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, salts: int = 16) -> DataFrame:
+    """Inner equi-join on ``key`` where one key value may match a large share of ``big``.
+
+    ``big`` rows get a salt from a hash of ``spread_by`` and every ``small`` row is
+    repeated once per salt; joining on ``(key, salt)`` with a shuffle hash join
+    sends one hot key to ``salts`` tasks instead of one, however the inputs were
+    partitioned. Used where a frequent search term would otherwise put most of
+    the join output in a single task.
+    """
+    spark = big.sparkSession
+    salted = big.withColumn("__salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)).cast("int"))
+    copies = F.broadcast(spark.range(salts).select(F.col("id").cast("int").alias("__salt")))
+    repeated = small.crossJoin(copies)
+    return salted.join(repeated.hint("shuffle_hash"), [key, "__salt"]).drop("__salt")

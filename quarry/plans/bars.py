@@ -45,15 +45,18 @@ def drinkers_without_likes(frequents: DataFrame, likes: DataFrame) -> DataFrame:
 def liked_and_available(likes: DataFrame, frequents: DataFrame, sells: DataFrame) -> DataFrame:
     """Distinct ``(drinker, beer)``: a liked beer sold at some bar the drinker visits.
 
-    Inputs are de-duplicated first; ``likes`` is joined to the distinct
-    ``(bar, beer)`` offers, then semi-joined to the distinct visits. Joining
-    visits to offers first would fan out through the popular bars.
+    Inputs are de-duplicated first. Each drinker's likes are paired with the
+    same drinker's visits (a per-person product, small for every drinker), and
+    the ``(bar, beer)`` pairs are then kept by a semi join with the distinct
+    offers. Pairing through the beer or the bar instead would multiply a
+    popular beer's fans by all bars selling it, or a popular bar's visitors by
+    its whole menu.
     """
     liked = likes.select("drinker", "beer").distinct()
-    offers = sells.select("bar", "beer").distinct()
     visits = frequents.select("drinker", "bar").distinct()
-    candidates = liked.join(offers, "beer")
-    return candidates.join(visits, ["drinker", "bar"], "left_semi").select("drinker", "beer").distinct()
+    offers = sells.select("bar", "beer").distinct()
+    candidates = liked.join(visits, "drinker")
+    return candidates.join(offers, ["bar", "beer"], "left_semi").select("drinker", "beer").distinct()
 
 
 def bar_beer_menu(sells: DataFrame) -> DataFrame:

@@ -147,6 +147,20 @@ def violation_code_top_k(violations: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("year", "rank", "violation_code", "num_citations")
 
 
+def violation_points_by_code(violations: DataFrame) -> DataFrame:
+    """Per violation code and calendar year: citations, citations with points, total and mean points."""
+    return (
+        collapse_repeats(violations)
+        .groupBy("violation_code", F.year("activity_date").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("num_citations"),
+            F.count("points").alias("num_with_points"),
+            F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("total_points"),
+            F.avg(F.col("points").cast("double")).alias("avg_points"),
+        )
+    )
+
+
 def owner_facility_stats(current: DataFrame) -> DataFrame:
     """Per owner: smallest owner name, distinct facilities, inspections, mean score."""
     return current.groupBy("owner_id").agg(
@@ -365,6 +379,11 @@ def violation_code_top_k_job(spark: SparkSession, root: str) -> DataFrame:
     return violation_code_top_k(kept_violations(spark, root, all_columns=True))
 
 
+def violation_points_by_code_job(spark: SparkSession, root: str) -> DataFrame:
+    """Points per violation code and year over de-duplicated citations."""
+    return violation_points_by_code(kept_violations(spark, root, all_columns=True))
+
+
 def owner_facility_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Facilities, inspections and mean score per owner."""
     return owner_facility_stats(current_of(spark, root))
@@ -579,6 +598,13 @@ FROM counted
 QUALIFY rank <= 5
 """
 
+VIOLATION_POINTS_BY_CODE_SQL = KEPT_ROWS_SQL + """
+SELECT violation_code, CAST(year(activity_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS num_citations,
+       CAST(count(points) AS BIGINT) AS num_with_points, CAST(coalesce(sum(points), 0) AS BIGINT) AS total_points,
+       avg(CAST(points AS DOUBLE)) AS avg_points
+FROM unique_violations GROUP BY 1, 2
+"""
+
 OWNER_FACILITY_STATS_SQL = KEPT_ROWS_SQL + """
 SELECT owner_id, min(owner_name) AS owner_name, CAST(count(DISTINCT facility_id) AS BIGINT) AS num_facilities,
        CAST(count(*) AS BIGINT) AS num_inspections, avg(CAST(score AS DOUBLE)) AS avg_score
