@@ -1,10 +1,10 @@
 """Iterative graph operators on edge tables: connected components and PageRank.
 
 Both iterate as DataFrame joins and aggregates. The edge table is salted and
-hash partitioned once and checkpointed: every edge gets a salt from a hash of
-its destination, and the vertex values it joins with are replicated once per
-salt, so the edges of a node with a huge degree (a bar that a third of all
-drinkers visit) are spread over ``salts`` tasks instead of one. Every
+hash partitioned once and checkpointed: the edges of a node with a huge degree
+(a bar that a third of all drinkers visit) get a salt from a hash of their
+destination and that node's value is repeated once per salt, so its edges are
+spread over ``salts`` tasks instead of one; other nodes are not repeated. Every
 iteration's result is checkpointed too (in the session's checkpoint folder),
 which cuts the lineage so a lost executor recomputes at most one iteration and
 the plan stays small. Each iteration needs one small action to test
@@ -25,16 +25,34 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return fwd.unionByName(back).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _salted_edges(edges: DataFrame, salts: int, parts: int) -> DataFrame:
-    """Edges with a ``salt`` column, hash partitioned by ``(src, salt)`` and checkpointed."""
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int"))
-    return cut_lineage(salted.repartition(parts, "src", "salt"))
+def _salted_edges(edges: DataFrame, salts: int, parts: int) -> tuple[DataFrame, DataFrame]:
+    """Salted edges, hash partitioned by ``(src, salt)`` and checkpointed, and the hot sources.
 
+    A source is hot when it holds more than ``1 / (2 * parts)`` of all edges;
+    there are fewer than ``2 * parts`` such nodes, so the hot set has a fixed
+    bound and is broadcast. A hot source's edges get a salt from a hash of the
+    destination; every other edge has salt 0.
+    """
+    total = edges.count()
+    limit = max(1, total // (2 * parts))
+    hot = cut_lineage(
+        edges.groupBy("src").agg(F.count(F.lit(1)).alias("__deg")).where(F.col("__deg") > limit).select("src")
+    )
+    salt = F.when(F.col("__hot"), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    flagged = edges.join(F.broadcast(hot.withColumn("__hot", F.lit(True))), "src", "left").withColumn(
+        "__hot", F.coalesce("__hot", F.lit(False))
+    )
+    salted = flagged.withColumn("salt", salt).drop("__hot")
+    return cut_lineage(salted.repartition(parts, "src", "salt")), hot
 
-def _per_salt(values: DataFrame, key: str, salts: int) -> DataFrame:
-    """Vertex values repeated once per salt, renamed so they join salted edges on ``(src, salt)``."""
-    spread = F.broadcast(values.sparkSession.range(salts).select(F.col("id").cast("int").alias("salt")))
-    return values.withColumnRenamed(key, "src").crossJoin(spread)
+
+def _per_salt(values: DataFrame, key: str, salts: int, hot: DataFrame) -> DataFrame:
+    """Vertex values keyed for salted edges: hot nodes repeated once per salt, others once."""
+    marked = values.withColumnRenamed(key, "src").join(
+        F.broadcast(hot.withColumn("__hot", F.lit(True))), "src", "left"
+    )
+    top = F.when(F.col("__hot"), F.lit(salts - 1)).otherwise(F.lit(0))
+    return marked.withColumn("salt", F.explode(F.sequence(F.lit(0), top))).drop("__hot")
 
 
 def connected_components(edges: DataFrame, max_iterations: int = 200, salts: int = 8) -> DataFrame:
@@ -49,7 +67,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200, salts: int
     adjacency = _both_directions(edges)
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adjacency = _salted_edges(adjacency, salts, parts)
+    adjacency, hot = _salted_edges(adjacency, salts, parts)
 
     labels = nodes.join(
         adjacency.groupBy("src").agg(F.min("dst").alias("__m")), nodes["node"] == F.col("src"), "left"
@@ -58,7 +76,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200, salts: int
 
     for _ in range(max_iterations):
         spread = (
-            adjacency.join(_per_salt(labels, "node", salts), ["src", "salt"])
+            adjacency.join(_per_salt(labels, "node", salts, hot), ["src", "salt"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("__nbr"))
         )
@@ -112,7 +130,7 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     has_dangling = nodes.where("dangling").limit(1).count() > 0
-    weighted = _salted_edges(
+    weighted, hot = _salted_edges(
         e.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("__deg")).alias("w")), salts, parts
     )
     base = F.lit((1.0 - damping) / n)
@@ -129,7 +147,7 @@ def pagerank(
         cur = ranks
         for _ in range(min(block, max_iterations - done)):
             contrib = (
-                weighted.join(_per_salt(cur, "node", salts), ["src", "salt"])
+                weighted.join(_per_salt(cur, "node", salts, hot), ["src", "salt"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("score") * F.col("w")).alias("__c"))
             )

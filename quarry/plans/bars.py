@@ -159,7 +159,7 @@ def rejected_bar_lines_job(spark: SparkSession, root: str, out_dir: str | None =
         read_table(spark, root, "sells"), read_table(spark, root, "frequents"), read_table(spark, root, "likes")
     )
     path = out_dir or run_folder(spark, "quarantine/bar_lines")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

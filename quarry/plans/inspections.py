@@ -289,11 +289,11 @@ def current_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_inspections_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Validate and type the inspections rows; write the table and the quarantine table."""
+    """Validate and type the inspections rows; write a new table version and its quarantine rows."""
     base = out_dir or workspace(spark, "tables")
     table, quarantine = f"{base}/inspections", f"{base}/quarantine_inspections"
-    rows.write_load(rows.inspections_with_reason(read_table(spark, root, "inspections")), rows.INSPECTION_COLUMNS, table, quarantine)
-    return spark.read.parquet(table)
+    checked = rows.inspections_with_reason(read_table(spark, root, "inspections"))
+    return spark.read.parquet(rows.write_load(checked, rows.INSPECTION_COLUMNS, table, quarantine))
 
 
 def rejected_inspection_rows_job(spark: SparkSession, root: str) -> DataFrame:
@@ -302,12 +302,12 @@ def rejected_inspection_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_violations_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Validate and type the violations rows; write all columns and the quarantine table."""
+    """Validate and type the violations rows; write a new version with all columns and the quarantine rows."""
     base = out_dir or workspace(spark, "tables")
     table, quarantine = f"{base}/violations", f"{base}/quarantine_violations"
     checked = rows.violations_with_reason(read_table(spark, root, "violations"))
-    rows.write_load(checked, [*rows.VIOLATION_SOURCE_COLUMNS, "src_file", "src_line"], table, quarantine)
-    return spark.read.parquet(table).select(*rows.VIOLATION_COLUMNS)
+    folder = rows.write_load(checked, [*rows.VIOLATION_SOURCE_COLUMNS, "src_file", "src_line"], table, quarantine)
+    return spark.read.parquet(folder).select(*rows.VIOLATION_COLUMNS)
 
 
 def current_inspections_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -315,7 +315,7 @@ def current_inspections_job(spark: SparkSession, root: str, out_dir: str | None
     path = out_dir or run_folder(spark, "current_inspections")
     current = current_of(spark, root)
     current.repartitionByRange("serial_number").sortWithinPartitions("serial_number").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(path)
     return spark.read.parquet(path)
 

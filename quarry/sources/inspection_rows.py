@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import datetime_ntz, int_text, is_serial, score_0_100
 from quarry.functions.text import strip_ws
+from quarry.streaming.tables import next_version
 
 # Column order of the typed inspections table.
 INSPECTION_COLUMNS = [
@@ -107,17 +108,24 @@ def rejected_violations(raw: DataFrame) -> DataFrame:
     return violations_with_reason(raw).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def write_load(checked: DataFrame, columns: list[str], table_dir: str, quarantine_dir: str) -> None:
-    """Write kept rows to ``table_dir`` (replacing only that folder) and rejects to quarantine.
+def write_load(checked: DataFrame, columns: list[str], table_dir: str, quarantine_dir: str) -> str:
+    """Write kept rows as a new version of the table and rejects to the quarantine table.
 
-    The checked rows are computed once and split with two filters over a
-    checkpointed copy, so the source is validated a single time.
+    A load replaces the table's earlier load by becoming its newest committed
+    version (``<table_dir>/v=<n>``); the quarantine gets the same version
+    number. Nothing is deleted. The checked rows are computed once and split
+    with two filters over a checkpointed copy, so the source is validated a
+    single time. Returns the folder of the new table version.
     """
+    spark = checked.sparkSession
+    version = next_version(spark, table_dir)
     checked = checked.checkpoint(eager=True)
-    checked.where(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(table_dir)
-    checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(
-        quarantine_dir
+    checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(
+        f"{quarantine_dir}/v={version}"
     )
+    folder = f"{table_dir}/v={version}"
+    checked.where(F.col("reason").isNull()).select(*columns).write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def scan_csv_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

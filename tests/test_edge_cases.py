@@ -17,6 +17,7 @@ def lines(spark, *values):
 
 @pytest.fixture()
 def bar_files(spark):
+    # bars, beers and drinkers made up for the test
     sells = lines(spark, "Oak,Bud,5", "Oak,Bud Light,3", "Oak,Stout,9", "Elm,Bud,4", "Elm,Budweiser,6", "Ash,bud,2")
     frequents = lines(spark, "ann,Oak", "ann,Elm", "bo,Oak", "bo,Elm", "cy,Yew")
     likes = lines(spark, "ann,Bud", "ann,Porter", "cy,Bud", "di,Stout")
@@ -48,6 +49,7 @@ def test_liked_and_available_once(spark, bar_files):
 
 
 def test_dirty_sells_lines(spark):
+    # deliberately malformed lines, made up for the test
     raw = lines(spark, "a,Bud,3,", "a,Bud,", "a,Bud, 3", "a,Bud,3.5", "bar,beer,price", "", "a,b,99999999999", "a,,+7")
     kept = {tuple(r) for r in parse_sells(raw).collect()}
     assert kept == {("a", "Bud", 3), ("a", "", 7)}
@@ -151,6 +153,7 @@ def test_at_least_all_null_empties(spark):
 
 
 def _docs(spark):
+    # bestseller documents made up for the test
     raw = spark.createDataFrame(
         [
             ("d1", "A HISTORY", "Ada", "Harper", 1, 0, 1, "10"),
@@ -211,6 +214,7 @@ def test_two_tokenizers(spark, text, name, book):
 
 
 def _restaurant_rows(spark, rows):
+    """Restaurant rows from (serial_number, facility_name, score); made up for the test."""
     return spark.createDataFrame(
         [(s, n, sc, "inspections_201801_000.csv", i + 2) for i, (s, n, sc) in enumerate(rows)],
         "serial_number string, facility_name string, score string, src_file string, src_line bigint",
@@ -244,6 +248,7 @@ def test_restaurant_store_merge(spark):
 
 @pytest.fixture()
 def catalog(spark):
+    # catalog records made up for the test
     return spark.createDataFrame(
         [
             ("007", ["Lee, Ann"], ["Night Rain"], ["Sci-Fi"], ["Rain at night."]),
