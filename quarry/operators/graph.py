@@ -13,7 +13,7 @@ convergence; no vertex or edge data is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
@@ -186,7 +186,6 @@ def bipartite_start(edges: DataFrame, side: str, component: str, damping: float
     eigenvalue +1 or -1, so power iteration only has to damp the fast modes.
     """
     deg = edges.groupBy("src", side, component).agg(F.count(F.lit(1)).alias("__deg"))
-    n = F.sum("__nodes").over(Window.partitionBy())
     per_side = deg.groupBy(component, side).agg(F.count(F.lit(1)).alias("__nodes"), F.sum("__deg").alias("__edges"))
     per_comp = (
         per_side.groupBy(component)
@@ -196,10 +195,11 @@ def bipartite_start(edges: DataFrame, side: str, component: str, damping: float
             F.sum(F.when(F.col(side), F.col("__edges")).otherwise(0)).alias("__ea"),
             F.sum(F.when(~F.col(side), F.col("__edges")).otherwise(0)).alias("__eb"),
         )
-        .withColumn("__nodes", F.col("__a") + F.col("__b"))
     )
+    total = per_comp.agg((F.sum("__a") + F.sum("__b")).alias("__total"))
+    per_comp = per_comp.crossJoin(F.broadcast(total))
     d = F.lit(damping)
-    c = F.lit(1.0 - damping) / n
+    c = F.lit(1.0 - damping) / F.col("__total")
     per_comp = per_comp.select(
         component,
         (c * (F.col("__a") + d * F.col("__b")) / (1 - d * d) / F.col("__ea")).alias("__pa"),
