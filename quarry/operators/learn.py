@@ -34,7 +34,7 @@ def fit_predict_tokens(
         estimator = NaiveBayes(featuresCol="__features", labelCol="__label", smoothing=1.0, modelType="multinomial")
     else:
         estimator = LogisticRegression(
-            featuresCol="__features", labelCol="__label", maxIter=200, regParam=1e-4, family="multinomial"
+            featuresCol="__features", labelCol="__label", maxIter=60, regParam=1e-4, family="multinomial"
         )
     fitted = Pipeline(stages=[indexer, vectorizer, estimator]).fit(train)
     labels = fitted.stages[0].labels

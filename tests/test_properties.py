@@ -6,9 +6,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from compare import spark_rows
+from conftest import data_dir
 from quarry.functions.text import book_terms, name_terms
 from quarry.operators.mutate import update_counts, update_where, upsert_by_key
-from quarry.plans import restaurants
+from quarry.plans import bars, books, inspections, restaurants
 
 # Letters, digits, punctuation, white space and a few characters with tricky case rules.
 ALPHABET = st.sampled_from(list("aZ09 _-'#&.,\t\nÉéßΣσςİ٣Ⅻ½") + [" ", " "])
@@ -110,3 +112,18 @@ def test_update_reports_counts_and_is_idempotent(spark, docs):
     assert counts.modified == sum(1 for t, p in docs if t == "Breathless" and p != 28.5)
     updated = update_where(df, hit, {"price": F.lit(28.5)})
     assert update_counts(updated, hit, F.col("price"), F.lit(28.5)).first().modified == 0
+
+
+def test_partition_count_changes_nothing(spark):
+    root = data_dir("sf0.001")
+    jobs = [inspections.clean_facilities_job, inspections.most_cited_facilities_job, bars.liked_and_available_job,
+            books.search_books_any_term_job, inspections.violation_code_top_k_job]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([spark_rows(job(spark, root)) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
