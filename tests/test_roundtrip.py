@@ -100,3 +100,24 @@ def test_empty_results_xml(spark, tmp_dir):
     path = os.path.join(tmp_dir, "results")
     write_results_xml(hits, path)
     assert os.path.isdir(path)
+
+
+def test_csv_line_numbers_across_splits(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "split")
+    os.makedirs(folder)
+    for name, n in (("inspections_201801_000.csv", 1500), ("inspections_201802_000.csv", 700)):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("serial_number,facility_name,score\n")
+            for i in range(n):
+                fh.write(f'DA{i:07d},"NAME {i}, LLC",{i % 101}\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = scan_csv_rows(spark, folder, ["serial_number", "facility_name", "score"])
+        assert rows.rdd.getNumPartitions() > 4
+        got = {(r.src_file, r.src_line, r.serial_number, r.facility_name) for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {(f, i + 2, f"DA{i:07d}", f"NAME {i}, LLC")
+            for f, n in (("inspections_201801_000.csv", 1500), ("inspections_201802_000.csv", 700)) for i in range(n)}
+    assert got == want
