@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; a temp folder only in local mode."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
