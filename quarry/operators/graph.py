@@ -25,6 +25,16 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return fwd.unionByName(back).where(F.col("src") != F.col("dst")).distinct()
 
 
+EDGES_PER_PARTITION = 500_000
+
+
+def _partitions(edges: DataFrame) -> int:
+    """Partitions for the iteration tables: one per ``EDGES_PER_PARTITION`` edges, at most the session's
+    shuffle partitions, so a small graph does not pay for hundreds of near-empty tasks per round."""
+    cap = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-edges.count() // EDGES_PER_PARTITION)))
+
+
 def _salted_edges(edges: DataFrame, salts: int, parts: int) -> tuple[DataFrame, DataFrame]:
     """Salted edges, hash partitioned by ``(src, salt)`` and checkpointed, and the hot sources.
 
@@ -65,8 +75,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200, salts: int
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     adjacency = _both_directions(edges)
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _partitions(adjacency)
     adjacency, hot = _salted_edges(adjacency, salts, parts)
 
     labels = nodes.join(
@@ -116,9 +125,8 @@ def pagerank(
     steps are chained in one plan between checkpoints; with dangling nodes each
     step also needs their total mass and is checkpointed on its own.
     """
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select("src", "dst").distinct()
+    parts = _partitions(e)
     degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg"))
     all_nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     nodes = cut_lineage(
