@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import datetime_ntz, int_text, is_serial, score_0_100
 from quarry.functions.text import strip_ws
-from quarry.streaming.tables import next_version
+from quarry.sources.versions import next_version
 
 # Column order of the typed inspections table.
 INSPECTION_COLUMNS = [
