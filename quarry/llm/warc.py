@@ -70,43 +70,17 @@ def record_at(data: bytes, start: int) -> Record:
     return Record(start, end + len(END) - start, fields, content, int(size) if size else len(content))
 
 
-def member_at(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content and end of the compressed member at ``start``; raises Damaged."""
-    reader = zlib.decompressobj(31)
-    try:
-        content = reader.decompress(memoryview(data)[start:])
-    except zlib.error as error:
-        raise Damaged("broken compression") from error
-    if not reader.eof:
-        raise Damaged("member without end")
-    return content, len(data) - len(reader.unused_data)
-
-
-def salvage(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
-    """The valid records of an archive and its gaps ``(offset, length, problem)``, in order.
-
-    A compressed archive has one member per record; offsets are those of members.
-    """
-    packed = data.startswith(MEMBER) or (MEMBER in data and not VERSION.search(data))
+def plain_records(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
+    """``salvage`` for bytes that aren't compressed."""
     at, lost, problem = 0, None, ""
-    while at < len(data):
+    while 0 <= at < len(data):
         try:
-            if packed:
-                content, end = member_at(data, at)
-                record = record_at(content, 0)
-                record.offset, record.length = at, end - at
-            else:
-                record = record_at(data, at)
+            record = record_at(data, at)
         except Damaged as error:
             if lost is None:
                 lost, problem = at, str(error)
-            if packed:
-                at = data.find(MEMBER, at + 1)
-            else:
-                found = VERSION.search(data, at + 1)
-                at = found.start() if found else -1
-            if at < 0:
-                break
+            found = VERSION.search(data, at + 1)
+            at = found.start() if found else -1
             continue
         if lost is not None:
             yield lost, at - lost, problem
@@ -117,6 +91,50 @@ def salvage(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
         yield lost, len(data) - lost, problem
 
 
+def inflated(data: bytes, start: int) -> tuple[bytes, int | None]:
+    """What the compressed member at ``start`` holds up to any damage, and its end, or None where damaged."""
+    reader, parts = zlib.decompressobj(31), []
+    try:
+        for at in range(start, len(data), 1 << 16):
+            parts.append(reader.decompress(data[at : at + (1 << 16)]))
+            if reader.eof:
+                return b"".join(parts), min(at + (1 << 16), len(data)) - len(reader.unused_data)
+    except zlib.error:
+        pass
+    return b"".join(parts), None
+
+
+def salvage(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
+    """The valid records of an archive and its gaps ``(offset, length, problem)``, in order.
+
+    A compressed archive has one or more members with one or more records each;
+    offsets and lengths are then those of members, and records in front of the
+    damage in a member are kept.
+    """
+    if not data.startswith(MEMBER) and (VERSION.search(data) or MEMBER not in data):
+        yield from plain_records(data)
+        return
+    at, lost = 0, None
+    while at < len(data):
+        content, end = inflated(data, at)
+        after = end or data.find(MEMBER, at + 1)
+        after = after if after > 0 else len(data)
+        if end and lost is not None:
+            yield lost, at - lost, "broken compression"
+            lost = None
+        for x in plain_records(content):
+            if isinstance(x, Record):
+                x.offset, x.length = at, after - at
+                yield x
+            elif end:
+                yield at, after - at, x[2]
+        if not end and lost is None:
+            lost = at
+        at = after
+    if lost is not None:
+        yield lost, len(data) - lost, "broken compression"
+
+
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per record or gap of the archives below ``path``.
 
@@ -162,11 +180,11 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
 
 def write_archives(pages: DataFrame, path: str, least: int = 100, file_bytes: int = 16_000_000) -> None:
-    """Write a record per row of ``pages`` (page_id, url, html) into uncompressed archives below ``path``.
+    """Write a record per row of ``pages`` (page_id, url, html) into gzip archives below ``path``.
 
     Of rows with equal html of ``least`` bytes or more, the one with the smallest
     page_id (nulls last) is a response; the others are revisits that name it. A null html
-    counts as empty. Files hold about ``file_bytes``, by the mean size of a record.
+    counts as empty. Files hold about ``file_bytes`` before compression, by the mean size of a record.
     """
     keyed = with_row_key(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")), "row")
     size, digest = F.octet_length("html"), F.sha2(F.col("html").cast("binary"), 256)
@@ -205,7 +223,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 100, file_bytes: in
         block,
     )
     mean = pages.agg(F.avg(F.octet_length(F.coalesce("html", F.lit(""))))).first()[0] or 0
-    writer = known.select(record.alias("value")).write.option("lineSep", "\r\n\r\n")
+    writer = known.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
     writer.option("maxRecordsPerFile", int(file_bytes / (mean + 600)) + 1).text(path)
 
 
