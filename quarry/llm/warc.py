@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import sha256
 
 import pyarrow as pa
@@ -124,8 +124,7 @@ def salvage(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
             lost = None
         for x in plain_records(content):
             if isinstance(x, Record):
-                x.offset, x.length = at, after - at
-                yield x
+                yield replace(x, offset=at, length=after - at)
             elif end:
                 yield at, after - at, x[2]
         if not end and lost is None:
