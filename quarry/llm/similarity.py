@@ -111,8 +111,9 @@ def links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(256, (1 << 24) // len(sets))
-    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
+    n_columns = int(columns[-1]) + 1 if len(columns) else 0
+    width = min(n_columns, max(256, (1 << 24) // len(sets))) or 1
+    for start in range(0, n_columns, width):
         a, b = np.searchsorted(columns, [start, start + width])
         held = np.zeros((len(sets), width), np.float32)
         held[rows[a:b], columns[a:b] - start] = 1
