@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import read_table
@@ -23,27 +23,35 @@ WORD = re.compile(r"[^\W\d_]+")
 NO_LANGUAGE = "und"
 
 
+@dataclass
+class Frequencies:
+    """Log frequency per language (columns of ``values``) of each entry (its row in ``places``)."""
+
+    places: dict[str, int]
+    values: np.ndarray
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words, and of n-grams by their length."""
+    """Frequencies of words, and of n-grams by their length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    ngrams: dict[int, dict[str, np.ndarray]]
-    most_remembered: int = 200_000
+    words: Frequencies
+    ngrams: dict[int, Frequencies]
+    most_remembered: int = 100_000
     seen: dict[str, np.ndarray] = field(default_factory=dict)
 
     def word(self, word: str) -> np.ndarray:
         """The word's log frequencies; zeros where nothing about it is known."""
-        if (known := self.words.get(word)) is not None:
-            return known
+        if (place := self.words.places.get(word)) is not None:
+            return self.words.values[place]
         marked = f"^{word}$"
         for size in sorted(self.ngrams, reverse=True):
-            known = self.ngrams[size]
+            known = self.ngrams[size].places
             found = [known[g] for i in range(len(marked) - size + 1) if (g := marked[i : i + size]) in known]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return self.ngrams[size].values[found].mean(0)
+        return np.zeros(len(self.languages), np.float32)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability; NO_LANGUAGE and 0 without a letter."""
@@ -59,34 +67,34 @@ class LanguageModel:
         return self.languages[int(total.argmax())], float(share.max() / share.sum())
 
 
-def _log_shares(counts: DataFrame, key: str, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequency per language of each ``key``, from a bounded table (key, lang, n)."""
-    table: dict[str, np.ndarray] = {}
-    for entry, lang, n in counts.select(key, "lang", "n").collect():
-        table.setdefault(entry, np.full(len(languages), 0.5))[languages.index(lang)] += n
-    totals = np.sum(list(table.values()), axis=0) if table else 0
-    return {k: np.log(v / totals) for k, v in table.items()}
+def _log_shares(counts: DataFrame, key: str, languages: list[str]) -> Frequencies:
+    """Smoothed log frequencies from a bounded table (key, lang, n)."""
+    rows, places = counts.select(key, "lang", "n").toPandas(), {}
+    at = [places.setdefault(k, len(places)) for k in rows[key]]
+    values = np.full((len(places), len(languages)), 0.5)
+    np.add.at(values, (np.array(at, int), rows["lang"].map(languages.index).to_numpy(int)), rows["n"].to_numpy(float))
+    return Frequencies(places, np.log(values / values.sum(0)).astype(np.float32))
 
 
 def learn_languages(
     labelled: DataFrame,
     most_documents: int = 5_000,
     most_words: int = 20_000,
-    most_ngrams: int = 20_000,
+    most_ngrams: int = 10_000,
     longest: int = 4,
 ) -> LanguageModel:
     """A model from ``(text, lang)`` rows; rows with a null in either are left out.
 
-    It is fitted on up to ``most_documents`` rows of each language, chosen by a
-    hash of the text, and keeps each language's ``most_words`` commonest words and
+    It is fitted on about ``most_documents`` rows of each language (all, if fewer),
+    chosen by a hash of the text, and keeps each language's ``most_words`` commonest words and
     the ``most_ngrams`` commonest n-grams of each length up to ``longest``.
     """
-    from pyspark.sql import Window
-
     usable = labelled.where("text is not null and lang is not null").select("text", "lang")
-    digest = F.xxhash64("text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(digest, F.length("text")))
-    sample = usable.withColumn("place", rank).where(F.col("place") <= most_documents)
+    chosen, steps = F.lit(False), 1 << 30
+    for lang, n in usable.groupBy("lang").count().collect():
+        drawn = F.pmod(F.xxhash64("text"), F.lit(steps)) < int(steps * min(1, most_documents / n))
+        chosen = chosen | ((F.col("lang") == lang) & drawn)
+    sample = usable.where(chosen)
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     counts = sample.select("lang", words.alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).cache()
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
