@@ -134,8 +134,9 @@ def mix_sources(
     shares = docs.sparkSession.createDataFrame(wanted, "s string, source_size long, target double, wanted double")
     rows = rows.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     taken = rows.select("row", "size", "source_size", "target").join(copies(rows.drop("source_size", "target")), "row")
+    taken = taken.withColumnRenamed("row", "__row")
     kept = [c for c in docs.columns if c not in made]
-    return keyed.select(F.col("__row").alias("row"), *kept).join(taken, "row").select(*kept, *made)
+    return keyed.select("__row", *kept).join(taken, "__row").select(*kept, *made)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
