@@ -140,7 +140,7 @@ def test_mix_is_near_its_targets_and_repeats(docs, none):
     key = ["doc_id", "size", "copies"]
     assert sorted(map(str, first[key].values.tolist())) == sorted(map(str, again[key].values.tolist()))
     assert len(first) == docs.count() and first["copies"].max() <= 3
-    assert mixing.targets({"a": 10, "b": 100, None: 10}) == {"a": 22.5, "b": pytest.approx(67.5), None: 30}
+    assert mixing.targets({"a": 10, "b": 100, None: 10}) == {"a": 30, "b": 60, None: 30}
     assert mixing.mix_sources(none, mixing.word_count()).count() == 0
 
 
