@@ -29,10 +29,9 @@ EDGES_PER_PARTITION = 500_000
 
 
 def _partitions(edges: DataFrame) -> int:
-    """Partitions for the iteration tables: one per ``EDGES_PER_PARTITION`` edges, at most the session's
-    shuffle partitions, so a small graph does not pay for hundreds of near-empty tasks per round."""
-    cap = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-edges.count() // EDGES_PER_PARTITION)))
+    """Partitions for the iteration tables: one per ``EDGES_PER_PARTITION`` edges, so they keep their
+    size as the graph grows and a small graph does not pay for hundreds of near-empty tasks per round."""
+    return max(1, -(-edges.count() // EDGES_PER_PARTITION))
 
 
 def _salted_edges(edges: DataFrame, salts: int, parts: int) -> tuple[DataFrame, DataFrame]:
@@ -65,13 +64,14 @@ def _per_salt(values: DataFrame, key: str, salts: int, hot: DataFrame) -> DataFr
     return marked.withColumn("salt", F.explode(F.sequence(F.lit(0), top))).drop("__hot")
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200, salts: int = 8) -> DataFrame:
+def connected_components(edges: DataFrame, salts: int = 8) -> DataFrame:
     """``(node, component)`` for an undirected graph given as ``(src, dst)`` rows.
 
     ``component`` is the smallest node id (binary string order) in the node's
     component. Min-label propagation along edges alternates with pointer
     jumping (a node adopts its label's label), which shortens long chains to a
-    logarithmic number of rounds.
+    logarithmic number of rounds. It runs until no label changes; labels only
+    fall, so it ends.
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     adjacency = _both_directions(edges)
@@ -83,7 +83,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 200, salts: int
     ).select("node", F.least(F.col("node"), F.coalesce(F.col("__m"), F.col("node"))).alias("label"))
     labels = cut_lineage(labels.repartition(parts, "node"))
 
-    for _ in range(max_iterations):
+    changed = 1
+    while changed:
         spread = (
             adjacency.join(_per_salt(labels, "node", salts, hot), ["src", "salt"])
             .groupBy(F.col("dst").alias("node"))
@@ -99,8 +100,6 @@ def connected_components(edges: DataFrame, max_iterations: int = 200, salts: int
         jumped = cut_lineage(jumped.repartition(parts, "node"))
         changed = jumped.where(F.col("label") != F.col("__old")).limit(1).count()
         labels = jumped.select("node", "label")
-        if changed == 0:
-            break
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -108,7 +107,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_iterations: int = 1000,
     initial: DataFrame | None = None,
     steps_per_checkpoint: int = 8,
     salts: int = 8,
@@ -150,10 +148,10 @@ def pagerank(
         )
     ranks = cut_lineage(ranks.repartition(parts, "node"))
     block = 1 if has_dangling else max(1, steps_per_checkpoint)
-    done = 0
-    while done < max_iterations:
+    delta = tolerance
+    while delta >= tolerance:
         cur = ranks
-        for _ in range(min(block, max_iterations - done)):
+        for _ in range(block):
             contrib = (
                 weighted.join(_per_salt(cur, "node", salts, hot), ["src", "salt"])
                 .groupBy(F.col("dst").alias("node"))
@@ -168,7 +166,6 @@ def pagerank(
                 nxt = nxt.crossJoin(F.broadcast(mass))
                 spread = spread + F.col("__dm") / F.lit(n)
             cur = nxt.select("node", (base + F.lit(damping) * spread).alias("score"))
-            done += 1
         cur = cut_lineage(cur.repartition(parts, "node"))
         delta = (
             cur.join(ranks.withColumnRenamed("score", "__old"), "node")
@@ -177,8 +174,6 @@ def pagerank(
             or 0.0
         )
         ranks = cur
-        if delta < tolerance:
-            break
     return ranks
 
 

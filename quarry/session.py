@@ -47,7 +47,8 @@ def local_session(app_name: str = "quarry", cores: str = "*", shuffle_partitions
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; a temp folder only in local mode."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    shared = spark.conf.get(WORKSPACE_CONF, None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or (shared and f"{shared.rstrip('/')}/checkpoints")
     if configured:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)

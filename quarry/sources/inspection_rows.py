@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import datetime_ntz, int_text, is_serial, score_0_100
 from quarry.functions.text import strip_ws
+from quarry.session import cut_lineage
 from quarry.sources.versions import next_version
 
 # Column order of the typed inspections table.
@@ -118,8 +119,8 @@ def write_load(checked: DataFrame, columns: list[str], table_dir: str, quarantin
     single time. Returns the folder of the new table version.
     """
     spark = checked.sparkSession
-    version = next_version(spark, table_dir)
-    checked = checked.checkpoint(eager=True)
+    version = next_version(spark, table_dir, quarantine_dir)
+    checked = cut_lineage(checked)
     checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(
         f"{quarantine_dir}/v={version}"
     )
