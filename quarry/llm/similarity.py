@@ -5,8 +5,9 @@ Two sets of similar size and Jaccard similarity ``g`` or more differ in at most
 part's content is a signature: ``k`` differences can't touch all of them, so
 linked sets share one. Where few differences are allowed, parts go in groups of
 three, and every subset of two is a signature, which says more. A set drops its
-least telling signatures beyond the needed number; links survive that because
-both sides rank a shared signature alike.
+least telling signatures beyond the number that its own size needs; links survive
+that because both sides rank a shared signature alike, so only spoiled ones can
+stand before the first shared one.
 
 Sets that share a signature are compared exactly, in blocks of bounded size.
 """
@@ -73,6 +74,10 @@ class PartEnum:
             least, number = most + 1, number + 1
         return number, most
 
+    def differences(self, size: int, other: int) -> int:
+        """The most elements that are in only one of two linked sets of these sizes."""
+        return floor((size + other) * (1 - self.threshold) / (1 + self.threshold) + 1e-9)
+
     def signatures(self, found: np.ndarray) -> np.ndarray:
         if not len(found):
             return np.empty(0, U)
@@ -82,7 +87,9 @@ class PartEnum:
         return np.concatenate([self._of_band(found, values, number + i, m) for i, m in enumerate((most, above))])
 
     def _of_band(self, found: np.ndarray, values: np.ndarray, number: int, most: int) -> np.ndarray:
-        errors = floor(2 * most * (1 - self.threshold) / (1 + self.threshold) + 1e-9)
+        errors = self.differences(most, most)
+        partner = min(most, floor(len(found) / self.threshold + 1e-9))
+        own = self.differences(len(found), partner)
         wanted = errors + 1 + (ceil(self.spare * (errors + 1)) if errors else 0)
         subsets = 0 < errors <= self.subsets_to
         groups, each = ((wanted + 1) // 2, 3) if subsets else (wanted, 1)
@@ -94,9 +101,9 @@ class PartEnum:
             content, count = (x.reshape(groups, 3) for x in (content, count))
             content, count = ((x.sum(1, keepdims=True) - x).ravel() for x in (content, count))
             # One difference spoils two of a group's three signatures, another one the third.
-            surplus = 2 * groups - errors - 1 if errors >= groups else 3 * groups - 2 * errors - 1
+            surplus = 2 * groups - own - 1 if own >= groups else 3 * groups - 2 * own - 1
         else:
-            surplus = groups - errors - 1
+            surplus = groups - own - 1
         made = mix(content + mix(np.arange(len(content), dtype=U) + U(number << 32)))
         return made[np.lexsort((made, count))[surplus:]]
 

@@ -117,6 +117,18 @@ def test_components_equal_brute_force(spark, size, threshold):
     assert found == dict(enumerate(want))
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.9])
+def test_barely_linked_sets_share_a_signature(threshold):
+    draw, scheme = np.random.default_rng(7), similarity.PartEnum(threshold)
+    for size in [*range(1, 60), *range(60, 900, 40)]:
+        for other in range(int(np.ceil(threshold * size - 1e-9)), int(size / threshold + 1e-9) + 1, 1 + size // 30):
+            common = int(np.ceil(threshold * (size + other) / (1 + threshold) - 1e-9))
+            if common <= min(size, other):
+                values = draw.integers(0, 1 << 63, size + other - common).astype(np.uint64)
+                a, b = np.sort(values[:size]), np.sort(np.concatenate([values[:common], values[size:]]))
+                assert len(np.intersect1d(scheme.signatures(a), scheme.signatures(b)))
+
+
 def test_new_shard_only_takes_rows_and_slots_are_gapless(docs, none):
     rows = sharding.shard_records(docs, [1.0, 2.0, 1.0]).toPandas()
     assert ((rows["grown_shard"] == rows["shard"]) | (rows["grown_shard"] == 3)).all()
