@@ -12,7 +12,7 @@ in binary order, while accents and spaces stay significant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import chain_stem
@@ -106,6 +106,40 @@ def inspection_violation_summary(current: DataFrame, violations: DataFrame) -> D
     )
 
 
+def facility_score_history(current: DataFrame, min_drop: int = 10) -> DataFrame:
+    """Per inspection: its facility's inspection before it, the change of score, and whether it dropped by ``min_drop``.
+
+    Inspections are put in order within each facility and month, and a month's
+    first one follows the last of the facility's month before. So a facility
+    with a large share of all rows spreads over as many tasks as it has months.
+    """
+    order, month = ["activity_date", "serial_number"], F.year("activity_date") * 12 + F.month("activity_date")
+    rows_ = current.select("facility_id", "score", *order, month.alias("__month"))
+    one = F.struct("serial_number", "score")
+    last = rows_.groupBy("facility_id", "__month").agg(F.max_by(one, F.struct(*order)).alias("__last"))
+    earlier = last.select(
+        F.col("facility_id").alias("__facility"),
+        F.col("__month").alias("__of"),
+        F.lag("__last").over(Window.partitionBy("facility_id").orderBy("__month")).alias("__earlier"),
+    )
+    same_month = F.lag(one).over(Window.partitionBy("facility_id", "__month").orderBy(*order))
+    linked = rows_.withColumn("__before", same_month).join(
+        earlier, F.col("facility_id").eqNullSafe(F.col("__facility")) & (F.col("__month") == F.col("__of")), "left"
+    )
+    before = F.coalesce("__before", "__earlier")
+    change = F.col("score") - before["score"]
+    return linked.select(
+        "serial_number",
+        "facility_id",
+        "activity_date",
+        "score",
+        before["serial_number"].alias("previous_serial_number"),
+        before["score"].alias("previous_score"),
+        change.alias("change"),
+        F.coalesce(change <= -min_drop, F.lit(False)).alias("sharp_drop"),
+    )
+
+
 def facility_latest_inspection(current: DataFrame) -> DataFrame:
     """Per facility: latest inspection (greatest date, then serial number) and inspection count."""
     return current.groupBy("facility_id").agg(
@@ -409,6 +443,11 @@ def facility_owner_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return facility_owner_clusters(current_of(spark, root))
 
 
+def facility_score_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Score changes from one inspection of a facility to the next, with sharp drops flagged."""
+    return facility_score_history(current_of(spark, root))
+
+
 def chain_score_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Inspection results per restaurant chain."""
     return chain_score_summary(current_of(spark, root))
@@ -574,6 +613,13 @@ SELECT c.serial_number, c.facility_id, c.activity_date, c.score,
 FROM current_inspections c LEFT JOIN per ON per.serial_number = c.serial_number
 """
 
+FACILITY_SCORE_HISTORY_SQL = KEPT_ROWS_SQL + """
+SELECT serial_number, facility_id, activity_date, score, lag(serial_number) OVER w AS previous_serial_number,
+       lag(score) OVER w AS previous_score, score - lag(score) OVER w AS change,
+       coalesce(score - lag(score) OVER w <= -10, false) AS sharp_drop
+FROM current_inspections WINDOW w AS (PARTITION BY facility_id ORDER BY activity_date, serial_number)
+"""
+
 FACILITY_LATEST_INSPECTION_SQL = KEPT_ROWS_SQL + """
 SELECT facility_id, serial_number, activity_date, score, grade,
        CAST(count(*) OVER (PARTITION BY facility_id) AS BIGINT) AS num_inspections

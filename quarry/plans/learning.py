@@ -33,8 +33,12 @@ def predict_inspection_grade(current: DataFrame, violations: DataFrame, split: s
 
 
 def genre_examples(books: DataFrame) -> DataFrame:
-    """One example per book id: the first record with genres gives the label and the text terms."""
-    labelled = books.where(F.size("genre") > 0).withColumn("__order", F.monotonically_increasing_id())
+    """One example per book id: the first record with genres gives the label and the text terms.
+
+    Records are in the order of their files' names and their rows there, so ``books`` has to be a table read from files.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    labelled = books.select("*", place.alias("__order")).where(F.size("genre") > 0)
     first = labelled.groupBy("book_id").agg(
         F.min_by(F.struct("genre", "title", "description"), F.col("__order")).alias("__r")
     )
