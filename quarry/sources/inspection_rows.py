@@ -129,11 +129,20 @@ def write_load(checked: DataFrame, columns: list[str], table_dir: str, quarantin
     return folder
 
 
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line, with outer quotes taken off and doubled ones made single."""
+    found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'), F.lit(1))
+    quoted = lambda f: F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda f: F.when(f.startswith('"'), quoted(f)).otherwise(f))
+
+
 def scan_csv_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read header-first CSV files as text rows with ``src_file`` and ``src_line``.
 
-    Every value stays text and an empty field stays ``''``. Quoted fields with
-    doubled quotes are read correctly. Line numbers count the header as line 1,
+    Each file's header says where its columns stand, so files may differ in
+    their order; a file without one of ``columns`` is an error. Every value stays
+    text and an empty field stays ``''``. Quoted fields may hold commas and
+    doubled quotes, but no line breaks. Line numbers count the header as line 1,
     so they are exact for files whose records each take one line; they are
     computed per file from a distributed row index, never on the driver.
     """
@@ -146,16 +155,24 @@ def scan_csv_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     # Row index within each file: rows of one split are consecutive in __mid,
     # and splits of one file are ordered by their start offset.
     per_split = text.groupBy("src_file", "__block").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")
+        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"), F.min_by("__text", "__mid").alias("__line")
     )
     w = Window.partitionBy("src_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    numbered = text.join(offsets.select("src_file", "__block", "__first", "__before"), ["src_file", "__block"])
+    before = F.coalesce(F.sum("__n").over(w), F.lit(0))
+    header = F.first("__line").over(Window.partitionBy("src_file").orderBy("__block"))
+    offsets = per_split.select(
+        "src_file", "__block", (before - F.col("__first")).alias("__shift"), header.alias("__header")
+    )
+    numbered = text.join(offsets, ["src_file", "__block"])
     numbered = numbered.withColumn(
-        "src_line", (F.col("__before") + F.col("__mid") - F.col("__first") + 1).cast("bigint")
+        "src_line", (F.col("__shift") + F.col("__mid") + 1).cast("bigint")
     ).where(F.col("src_line") > 1)
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    parsed = F.from_csv(F.col("__text"), schema, {"escape": '"', "emptyValue": "", "nullValue": "\u0000"})
-    return numbered.select(
-        *[F.coalesce(parsed[c], F.lit("")).alias(c) for c in columns], "src_file", "src_line"
-    )
+
+    def named(column: str) -> Column:
+        place = F.array_position("__header", F.lit(column)).cast("int")
+        missing = F.raise_error(F.concat(F.lit(f"no column {column} in "), "src_file"))
+        value = F.coalesce(F.get("__fields", place - 1), F.lit(""))
+        return F.when(place == 0, missing).otherwise(value).alias(column)
+
+    fields = numbered.withColumns({c: csv_fields(F.col(t)) for c, t in (("__fields", "__text"), ("__header", "__header"))})
+    return fields.select(*map(named, columns), "src_file", "src_line")

@@ -102,6 +102,22 @@ def test_empty_results_xml(spark, tmp_dir):
     assert os.path.isdir(path)
 
 
+def test_csv_columns_are_found_by_name(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "orders")
+    os.makedirs(folder)
+    texts = {"a.csv": 'name,score,id\n"A ""B"", C",9,x\n,,\n', "b.csv": 'id,extra,name,score\ny,,"",\nz,"1,2",N,7\n'}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    got = sorted(map(tuple, scan_csv_rows(spark, folder, ["id", "name", "score"]).collect()), key=lambda r: r[3:])
+    assert got == [
+        ("x", 'A "B", C', "9", "a.csv", 2),
+        ("", "", "", "a.csv", 3),
+        ("y", "", "", "b.csv", 2),
+        ("z", "N", "7", "b.csv", 3),
+    ]
+
+
 def test_csv_line_numbers_across_splits(spark, tmp_dir):
     folder = os.path.join(tmp_dir, "split")
     os.makedirs(folder)
