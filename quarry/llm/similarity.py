@@ -184,31 +184,34 @@ def similar_documents(docs: DataFrame, size: int = 3, threshold: float = 0.9, id
     texts = with_row_key(docs.select(F.col(id_col).alias("id"), "text"), "row")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        signed: set[int] = set()  # copies within one task send their signatures once
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, len(b), 1000)):
             found = [shingles(t, size) for t in batch["text"].to_pylist()]
             nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in found]
-            made = [scheme.signatures(s).view(np.int64) for s in found]
-            ends = pa.array(np.cumsum([0, *map(len, made)]), pa.int32())
-            values = pa.array(np.concatenate([np.empty(0, np.int64), *made]))
             sizes = pa.array([len(s) for s in found], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["row"], sizes, pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(ends, values)],
-                ["id", "row", "n_shingles", "node", "signatures"],
-            )
-
-    signed = stored(
-        texts.select("id", "row", "text").mapInArrow(
-            sign, f"id {kind}, row string, n_shingles long, node long, signatures array<long>"
-        ),
-        "signatures",
-    )
-    pairs = cut_lineage(
-        signed.select("node", F.explode("signatures").alias("signature"))
+            doc = pa.StructArray.from_arrays([batch["id"], batch["row"], sizes], ["id", "row", "n_shingles"])
+            names = ["node", "signature", "doc"]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.nulls(len(doc), pa.int64()), doc], names)
+            new = {n: s for n, s in zip(nodes, found, strict=True) if n is not None and n not in signed}
+            signed.update(new)
+            made = [scheme.signatures(s).view(np.int64) for s in new.values()]
+            values = np.concatenate([np.empty(0, np.int64), *made])
+            owners = np.repeat(np.fromiter(new, np.int64, len(new)), [len(m) for m in made])
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(values), pa.nulls(len(values), doc.type)], names)
+
+    # One row per document and one per signature, through one shuffle; document rows are spread by their place.
+    key = F.coalesce("signature", F.xxhash64("doc.row"))
+    found = cut_lineage(
+        texts.select("id", "row", "text")
+        .mapInArrow(sign, f"node long, signature long, doc struct<id: {kind}, row: string, n_shingles: long>")
+        .withColumn("signature", key)
         .withColumn("centre", F.min("node").over(Window.partitionBy("signature")))
-        .where("node <> centre")
-        .select("centre", "node")
+        .where("doc is not null or node <> centre")
+        .select("centre", "node", "doc")
         .distinct()
     )
+    signed = found.where("doc is not null").select("node", "doc.*")
+    pairs = found.where("node <> centre").select("centre", "node").distinct()
     compared_nodes = pairs.select("node").union(pairs.select("centre")).distinct()
     one_each = (
         signed.select("node", "row", "n_shingles")
