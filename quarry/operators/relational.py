@@ -92,6 +92,28 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("__row")[c].alias(c) for c in cols])
 
 
+def with_previous(
+    df: DataFrame, key: str, part: str, order: Sequence[str], values: Sequence[str], out: str = "previous"
+) -> DataFrame:
+    """``df`` with a struct of ``values`` of the row before it in its key's ``order``, null for the first.
+
+    ``part`` never falls along ``order``. Rows are put in order within each key
+    and part, and a part's first row follows the last one of the part before. So
+    a key with a large share of all rows spreads over as many tasks as it has parts.
+    """
+    one = F.struct(*values)
+    last = df.groupBy(key, part).agg(F.max_by(one, F.struct(*order)).alias("__last"))
+    earlier = last.select(
+        F.col(key).alias("__key"),
+        F.col(part).alias("__of"),
+        F.lag("__last").over(Window.partitionBy(key).orderBy(part)).alias("__earlier"),
+    )
+    linked = df.withColumn("__before", F.lag(one).over(Window.partitionBy(key, part).orderBy(*order))).join(
+        earlier, F.col(key).eqNullSafe(F.col("__key")) & F.col(part).eqNullSafe(F.col("__of")), "left"
+    )
+    return linked.select(*df.columns, F.coalesce("__before", "__earlier").alias(out))
+
+
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, pos: str = "pos"
 ) -> DataFrame:

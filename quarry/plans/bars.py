@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import bipartite_start, connected_components, pagerank
-from quarry.operators.relational import count_if_all
+from quarry.operators.relational import count_if_all, top_k_per_group
 from quarry.session import cut_lineage, read_table, run_folder
 from quarry.sources.delimited import parse_frequents, parse_likes, parse_sells, rejected_lines
 from quarry.sources.sinks import write_tsv
@@ -83,6 +83,30 @@ def beer_demand_supply(likes: DataFrame, sells: DataFrame) -> DataFrame:
     )
 
 
+def recommend_beers(likes: DataFrame, k: int = 10) -> DataFrame:
+    """Per drinker, the ``k`` beers most like those they already like.
+
+    Two beers are alike by the number of drinkers who like both over the root of
+    the product of their numbers of drinkers. A new beer scores the sum over all
+    beers that the drinker likes. Likenesses are summed before they meet the
+    drinkers, so they are at most one row per pair of beers.
+    """
+    liked = likes.select("drinker", "beer").distinct()
+    fans = liked.groupBy("beer").agg(F.count(F.lit(1)).alias("fans"))
+    others = liked.withColumnRenamed("beer", "other")
+    both = liked.join(others, "drinker").where("beer <> other").groupBy("beer", "other").agg(F.count(F.lit(1)).alias("both"))
+    alike = (
+        both.join(fans, "beer")
+        .join(fans.select(F.col("beer").alias("other"), F.col("fans").alias("other_fans")), "other")
+        .select("beer", "other", (F.col("both") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))).alias("alike"))
+    )
+    scored = others.join(alike, "other").groupBy("drinker", "beer").agg(F.round(F.sum("alike"), 9).alias("score"))
+    new = scored.join(liked, ["drinker", "beer"], "left_anti").where("score > 0")
+    return top_k_per_group(new, ["drinker"], [F.col("score").desc(), F.col("beer")], k).select(
+        "drinker", "pos", "beer", "score"
+    )
+
+
 def bar_communities(frequents: DataFrame) -> DataFrame:
     """Connected groups of drinkers and bars linked by visits.
 
@@ -199,6 +223,11 @@ def beer_demand_supply_job(spark: SparkSession, root: str) -> DataFrame:
     return beer_demand_supply(_likes(spark, root), _sells(spark, root))
 
 
+def recommend_beers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ten new beers for each drinker, by what they like."""
+    return recommend_beers(_likes(spark, root))
+
+
 def bar_communities_job(spark: SparkSession, root: str) -> DataFrame:
     """Drinkers and bars split into groups connected by visits."""
     return bar_communities(_frequents(spark, root))
@@ -247,6 +276,19 @@ AVG_PRICE_BY_BAR_SQL = PARSED_BAR_LINES_SQL + """
 SELECT bar, avg(CAST(price AS DOUBLE)) AS average_price FROM parsed_sells GROUP BY bar
 """
 
+RECOMMEND_BEERS_SQL = PARSED_BAR_LINES_SQL + """
+, liked AS (SELECT DISTINCT drinker, beer FROM parsed_likes),
+fans AS (SELECT beer, count(*) AS n FROM liked GROUP BY beer),
+alike AS (
+  SELECT a.beer, b.beer AS other, count(*) / sqrt(any_value(f.n)::DOUBLE * any_value(g.n)) AS s
+  FROM liked a JOIN liked b ON a.drinker = b.drinker AND a.beer <> b.beer
+  JOIN fans f ON f.beer = a.beer JOIN fans g ON g.beer = b.beer GROUP BY ALL),
+scored AS (
+  SELECT l.drinker, s.beer, round(sum(s.s), 9) AS score FROM liked l JOIN alike s ON s.other = l.beer
+  WHERE NOT EXISTS (SELECT 1 FROM liked x WHERE x.drinker = l.drinker AND x.beer = s.beer) GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY drinker ORDER BY score DESC, beer) AS pos FROM scored)
+SELECT drinker, pos, beer, score FROM placed WHERE pos <= 10"""
+
 DRINKERS_WITHOUT_LIKES_SQL = PARSED_BAR_LINES_SQL + """
 SELECT DISTINCT drinker FROM parsed_frequents
 WHERE drinker NOT IN (SELECT drinker FROM parsed_likes)

@@ -24,6 +24,7 @@ from quarry.operators.relational import (
     min_spelling_by_lower,
     not_in,
     top_k_per_group,
+    with_previous,
 )
 from quarry.session import cut_lineage, read_table, run_folder, workspace
 from quarry.sources import inspection_rows as rows
@@ -109,24 +110,12 @@ def inspection_violation_summary(current: DataFrame, violations: DataFrame) -> D
 def facility_score_history(current: DataFrame, min_drop: int = 10) -> DataFrame:
     """Per inspection: its facility's inspection before it, the change of score, and whether it dropped by ``min_drop``.
 
-    Inspections are put in order within each facility and month, and a month's
-    first one follows the last of the facility's month before. So a facility
-    with a large share of all rows spreads over as many tasks as it has months.
+    A facility's inspections are taken month by month, so one with a large share of all rows spreads over many tasks.
     """
     order, month = ["activity_date", "serial_number"], F.year("activity_date") * 12 + F.month("activity_date")
     rows_ = current.select("facility_id", "score", *order, month.alias("__month"))
-    one = F.struct("serial_number", "score")
-    last = rows_.groupBy("facility_id", "__month").agg(F.max_by(one, F.struct(*order)).alias("__last"))
-    earlier = last.select(
-        F.col("facility_id").alias("__facility"),
-        F.col("__month").alias("__of"),
-        F.lag("__last").over(Window.partitionBy("facility_id").orderBy("__month")).alias("__earlier"),
-    )
-    same_month = F.lag(one).over(Window.partitionBy("facility_id", "__month").orderBy(*order))
-    linked = rows_.withColumn("__before", same_month).join(
-        earlier, F.col("facility_id").eqNullSafe(F.col("__facility")) & (F.col("__month") == F.col("__of")), "left"
-    )
-    before = F.coalesce("__before", "__earlier")
+    linked = with_previous(rows_, "facility_id", "__month", order, ["serial_number", "score"])
+    before = F.col("previous")
     change = F.col("score") - before["score"]
     return linked.select(
         "serial_number",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def predict_inspection_grade(current: DataFrame, violations: DataFrame, split: s
     cut = F.lit(split).cast("timestamp_ntz")
     train = examples.where(F.col("activity_date") < cut)
     test = examples.where(F.col("activity_date") >= cut)
-    scored = fit_predict_tokens(train, test, "codes", "label", model="logistic")
+    scored = fit_predict_tokens(train, test, "codes", "label", model="logistic", n_features=1 << 14)
     return scored.select("serial_number", F.col("prediction_label").alias("predicted_grade"))
 
 
@@ -58,6 +59,32 @@ def book_genre_classifier(books: DataFrame) -> DataFrame:
     return scored.select("book_id", F.col("prediction_label").alias("predicted_genre"))
 
 
+def violation_code_rules(violations: DataFrame, percent: int = 1) -> DataFrame:
+    """Which codes come with which others in one inspection: one row per frequent set of codes and code in it.
+
+    A set is frequent when two inspections and ``percent`` of all have all its
+    codes. ``confidence`` is the share of inspections with the ``antecedent``
+    codes that have the ``consequent`` too; ``lift`` sets it against all inspections.
+    """
+    cited = cut_lineage(violations.groupBy("serial_number").agg(F.collect_set("violation_code").alias("items")))
+    total = cited.count()
+    least = max(2, -(-total * percent // 100))
+    # Half a row below the bound, so that rounding the share can't raise it.
+    growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(total, 1)), minConfidence=0.0)
+    return growth.fit(cited).associationRules.select(
+        F.sort_array("antecedent").alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * total).cast("bigint").alias("num_inspections"),
+        "confidence",
+        "lift",
+    )
+
+
+def violation_code_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Violation codes that tend to be cited together."""
+    return violation_code_rules(kept_violations(spark, root))
+
+
 def predict_inspection_grade_job(spark: SparkSession, root: str) -> DataFrame:
     """Predict recent inspection grades from the violation codes cited."""
     return predict_inspection_grade(current_of(spark, root), kept_violations(spark, root))

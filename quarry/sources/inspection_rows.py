@@ -176,3 +176,26 @@ def scan_csv_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
     fields = numbered.withColumns({c: csv_fields(F.col(t)) for c, t in (("__fields", "__text"), ("__header", "__header"))})
     return fields.select(*map(named, columns), "src_file", "src_line")
+
+
+def scan_csv_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read ``columns`` by header name from the CSV files of a folder; quoted values may hold line breaks.
+
+    Every value stays text and an empty field is ``''``. A file is read by one
+    task, as only its start tells which line breaks are quoted. Files with the
+    same header line are read together; one row per different header reaches the driver
+    with its files' paths.
+    """
+    lines = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("at"), "_metadata.*")
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    texts = None
+    for _, files in first.groupBy("header").agg(F.collect_list("file_path")).collect():
+        reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"')
+        found = reader.csv(files).select(*[F.coalesce(c, F.lit("")).alias(c) for c in columns])
+        texts = found if texts is None else texts.unionByName(found)
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)) if texts is None else texts
+
+
+def read_inspections_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Inspection rows of CSV files that name all their columns, whatever their order."""
+    return scan_csv_records(spark, path, INSPECTION_COLUMNS).withColumn("src_line", F.col("src_line").cast("bigint"))
