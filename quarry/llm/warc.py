@@ -7,6 +7,7 @@ there, and reports the bytes between as a gap.
 
 from __future__ import annotations
 
+import gzip
 import re
 import zlib
 from collections.abc import Iterator
@@ -93,14 +94,17 @@ def plain_records(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
 
 def inflated(data: bytes, start: int) -> tuple[bytes, int | None]:
     """What the compressed member at ``start`` holds up to any damage, and its end, or None where damaged."""
-    reader, parts = zlib.decompressobj(31), []
-    try:
-        for at in range(start, len(data), 1 << 16):
-            parts.append(reader.decompress(data[at : at + (1 << 16)]))
-            if reader.eof:
-                return b"".join(parts), min(at + (1 << 16), len(data)) - len(reader.unused_data)
-    except zlib.error:
-        pass
+    reader, parts, at, step = zlib.decompressobj(31), [], start, 1 << 16
+    while at < len(data) and step:
+        before = reader.copy()
+        try:
+            parts.append(reader.decompress(data[at : at + step]))
+        except zlib.error:  # a failed call gives nothing back: go up to the damage in smaller steps
+            reader, step = before, step >> 8
+            continue
+        at = min(at + step, len(data))
+        if reader.eof:
+            return b"".join(parts), at - len(reader.unused_data)
     return b"".join(parts), None
 
 
@@ -178,9 +182,20 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     )
 
 
+def member(record: bytes) -> bytes:
+    """``record`` as a gzip member whose last byte is 0.
+
+    That byte is the highest one of the record's size. From 16 MB on it can be
+    another one; an empty member then follows.
+    """
+    packed = gzip.compress(record, 6, mtime=0)
+    return packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0)
+
+
 def write_archives(pages: DataFrame, path: str, least: int = 100, file_bytes: int = 16_000_000) -> None:
-    """Write a record per row of ``pages`` (page_id, url, html) into gzip archives below ``path``.
+    """Write a record per row of ``pages`` (page_id, url, html) into compressed archives below ``path``.
 
+    Each record is a gzip member of its own, so damage to one leaves the others readable.
     Of rows with equal html of ``least`` bytes or more, the one with the smallest
     page_id (nulls last) is a response; the others are revisits that name it. A null html
     counts as empty. Files hold about ``file_bytes`` before compression, by the mean size of a record.
@@ -221,24 +236,34 @@ def write_archives(pages: DataFrame, path: str, least: int = 100, file_bytes: in
         F.lit("\r\n\r\n"),
         block,
     )
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [member(x.as_py())[:-1] for x in batch["value"]]
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["value"])
+
+    members = known.select(F.concat(record, F.lit("\r\n\r\n")).cast("binary").alias("value")).mapInArrow(compress, "value binary")
     mean = pages.agg(F.avg(F.octet_length(F.coalesce("html", F.lit(""))))).first()[0] or 0
-    writer = known.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+    # The text writer puts a separator behind each row and takes no empty one: it is the last byte of each member.
+    writer = members.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("compression", "none")
     writer.option("maxRecordsPerFile", int(file_bytes / (mean + 600)) + 1).text(path)
 
 
+def without_gaps(rows: DataFrame) -> DataFrame:
+    """``rows`` of ``read_archives``; reading them fails where one is a gap."""
+    message = F.concat(F.lit("gap in "), "file", F.lit(" at "), F.col("offset").cast("string"), F.lit(": "), "problem")
+    return rows.where(F.when(F.col("problem").isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages into archives, then return what reading them back gives for each page."""
+    """Write all pages into archives, then return what reading them back gives for each page; a gap is an error."""
     folder = run_folder(spark, "llm/warc")
     write_archives(read_table(spark, tables_dir, "pages"), folder)
     page = lambda field: F.regexp_extract(field, r"^<urn:page:(-?\d*):", 1).try_cast("long")
-    return (
-        read_archives(spark, f"{folder}/part-*", payloads=False)
-        .where("problem is null")
-        .select(
-            page("record_id").alias("page_id"),
-            "payload_bytes",
-            "payload_digest",
-            "record_type",
-            page("refers_to").alias("refers_to"),
-        )
+    return without_gaps(read_archives(spark, f"{folder}/part-*", payloads=False)).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
     )

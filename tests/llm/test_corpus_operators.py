@@ -1,7 +1,9 @@
 """The corpus operators against brute force, round trips and odd rows. All texts here are made up for the tests."""
 
+import gzip
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -188,3 +190,37 @@ def test_archives_round_trip_and_salvage(spark, tmp_dir):
     data = record(b"one") + damaged + record(b"two")
     found = list(warc.salvage(data))
     assert [x if isinstance(x, tuple) else x.payload for x in found] == [b"one", (len(record(b"one")), len(damaged), "content of another length"), b"two"]
+
+
+def test_damage_costs_one_record_of_a_written_archive(spark, tmp_dir):
+    pages = spark.range(40).selectExpr("id page_id", "'http://a/' url", "repeat(concat('<p>', sha2(string(id), 256)), 9) html")
+    warc.write_archives(pages.coalesce(1), f"{tmp_dir}/warc")
+    (file,) = Path(f"{tmp_dir}/warc").glob("part-*")
+    data = file.read_bytes()
+    whole = list(warc.salvage(data))
+    assert len(whole) == 40 and gzip.decompress(data).count(b"WARC/1.1") == 40
+    for hit in (0, 20, 39):
+        for place in (0, 1, 30, whole[hit].length // 2, whole[hit].length - 6):
+            damaged = bytearray(data)  # deliberately corrupted for the test
+            damaged[whole[hit].offset + place] ^= 0x55
+            found = {x.offset for x in warc.salvage(bytes(damaged)) if isinstance(x, warc.Record)}
+            assert found >= {x.offset for x in whole} - {whole[hit].offset}
+    os.mkdir(f"{tmp_dir}/damaged")
+    Path(f"{tmp_dir}/damaged/part-0").write_bytes(damaged)
+    with pytest.raises(Exception, match="gap in .*broken compression"):
+        warc.without_gaps(warc.read_archives(spark, f"{tmp_dir}/damaged")).count()
+
+
+def test_records_in_front_of_damage_in_a_member_are_kept():
+    record = lambda t: b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(t), t)
+    draw = random.Random(1)
+    data = bytearray(gzip.compress(b"".join(record(draw.randbytes(400)) for _ in range(50))))
+    data[-3000] ^= 0x55  # deliberately corrupted for the test
+    data[-8] ^= 0x55
+    assert sum(isinstance(x, warc.Record) for x in warc.salvage(bytes(data))) >= 40
+
+
+def test_large_records_end_in_a_zero_byte():
+    large = bytes(range(256)) * (1 << 16) + b"x"
+    packed = warc.member(large)
+    assert packed[-1] == 0 and gzip.decompress(packed) == large
