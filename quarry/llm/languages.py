@@ -85,16 +85,16 @@ def learn_languages(
 ) -> LanguageModel:
     """A model from ``(text, lang)`` rows; rows with a null in either are left out.
 
-    It is fitted on about ``most_documents`` rows of each language (all, if fewer),
-    chosen by a hash of the text, and keeps each language's ``most_words`` commonest words and
+    It is fitted on about ``most_documents`` different texts of each language (all, if fewer),
+    chosen by a hash of the text, each counted once. It keeps each language's ``most_words`` commonest words and
     the ``most_ngrams`` commonest n-grams of each length up to ``longest``.
     """
     usable = labelled.where("text is not null and lang is not null").select("text", "lang")
     chosen, steps = F.lit(False), 1 << 30
-    for lang, n in usable.groupBy("lang").count().collect():
+    for lang, n in usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect():
         drawn = F.pmod(F.xxhash64("text"), F.lit(steps)) < int(steps * min(1, most_documents / n))
         chosen = chosen | ((F.col("lang") == lang) & drawn)
-    sample = usable.where(chosen)
+    sample = usable.where(chosen).distinct()
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     counts = sample.select("lang", words.alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).cache()
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())

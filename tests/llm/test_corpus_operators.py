@@ -165,6 +165,16 @@ def test_languages_by_words_and_ngrams(spark, none):
     assert languages.identify(none, languages.learn_languages(none)).count() == 0
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    rows = [("der hund", "de")] * 2000 + [("the dog", "en")] * 2000 + [(f"the {name(i)}", "en") for i in range(40)]
+    model = languages.learn_languages(spark.createDataFrame(rows, "text string, lang string"), most_documents=50)
+    assert model.languages == ["de", "en"]
+    assert set(model.words.places) == {"der", "hund", "the", "dog", *map(name, range(40))}
+    the, dog = (model.words.values[model.words.places[w]][1] for w in ("the", "dog"))
+    assert np.exp(the - dog) == pytest.approx(41.5 / 1.5, rel=1e-3)
+
+
 def test_nearest_equal_brute_force(spark):
     values = np.random.default_rng(3).normal(size=(300, 8)).astype(np.float32)
     values[7] = values[9]
