@@ -80,7 +80,7 @@ def learn_languages(
     labelled: DataFrame,
     most_documents: int = 5_000,
     most_words: int = 20_000,
-    most_ngrams: int = 10_000,
+    most_ngrams: int = 20_000,
     longest: int = 4,
 ) -> LanguageModel:
     """A model from ``(text, lang)`` rows; rows with a null in either are left out.
@@ -100,9 +100,10 @@ def learn_languages(
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
 
     def commonest(table: DataFrame, key: str, most: int) -> DataFrame:
-        """Rows of the keys that are among the ``most`` commonest of some language."""
+        """The rows of all languages for the keys that are among the ``most`` commonest of some language."""
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key))
-        return table.withColumn("place", place).where(F.col("place") <= most)
+        best = F.min("place").over(Window.partitionBy(key))
+        return table.withColumn("place", place).withColumn("best", best).where(F.col("best") <= most)
 
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
     ngrams = {}

@@ -175,6 +175,13 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     assert np.exp(the - dog) == pytest.approx(41.5 / 1.5, rel=1e-3)
 
 
+def test_kept_words_have_their_counts_in_all_languages(spark):
+    rows = [("the the the the the cat", "en"), ("der der der der der the the hund", "de")]
+    model = languages.learn_languages(spark.createDataFrame(rows, "text string, lang string"), most_words=1)
+    der, the = (model.words.values[model.words.places[w]][0] for w in ("der", "the"))
+    assert np.exp(der - the) == pytest.approx(5.5 / 2.5, rel=1e-3)
+
+
 def test_nearest_equal_brute_force(spark):
     values = np.random.default_rng(3).normal(size=(300, 8)).astype(np.float32)
     values[7] = values[9]
