@@ -16,11 +16,16 @@ from quarry.llm.rows import stored, with_row_key
 from quarry.session import read_table
 
 
+#: Least share of a document's words that its language must know. Texts in known languages reach over twice as much.
+LEAST_FIT = 0.2
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is more likely in one known language than in all others together."""
+    """Documents whose text fits a known language and is more likely in it than in all others together."""
     model = languages.learn_languages(docs.where(~languages.held_out()).select("text", "lang"))
     found = languages.identify(docs, model)
-    return found.where((F.col("lang_pred") != languages.NO_LANGUAGE) & (F.col("score") > 0.5)).select(docs.columns)
+    known = (F.col("lang_pred") != languages.NO_LANGUAGE) & (F.col("score") > 0.5) & (F.col("fit") >= LEAST_FIT)
+    return found.where(known).select(docs.columns)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,10 +25,11 @@ NO_LANGUAGE = "und"
 
 @dataclass
 class Frequencies:
-    """Log frequency per language (columns of ``values``) of each entry (its row in ``places``)."""
+    """Log frequency per language (columns of ``values``) of each entry (its row in ``places``), and whether it occurs there."""
 
     places: dict[str, int]
     values: np.ndarray
+    occurs: np.ndarray
 
 
 @dataclass
@@ -38,8 +39,9 @@ class LanguageModel:
     languages: list[str]
     words: Frequencies
     ngrams: dict[int, Frequencies]
-    most_remembered: int = 100_000
-    seen: dict[str, np.ndarray] = field(default_factory=dict)
+    most_remembered: int = 300_000
+    seen: dict[str, int] = field(default_factory=dict)
+    remembered: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
 
     def word(self, word: str) -> np.ndarray:
         """The word's log frequencies; zeros where nothing about it is known."""
@@ -50,21 +52,35 @@ class LanguageModel:
             known = self.ngrams[size].places
             found = [known[g] for i in range(len(marked) - size + 1) if (g := marked[i : i + size]) in known]
             if found:
-                return self.ngrams[size].values[found].mean(0)
+                return self.ngrams[size].values.take(found, axis=0).sum(0) / len(found)
         return np.zeros(len(self.languages), np.float32)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its share of the probability; NO_LANGUAGE and 0 without a letter."""
+    def occurs(self, word: str) -> np.ndarray:
+        """For each language, 1 if the model has seen the word in it, else 0."""
+        place = self.words.places.get(word)
+        return np.zeros(len(self.languages), np.float32) if place is None else self.words.occurs[place]
+
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The likeliest language, its share of the probability, and how well the text fits it.
+
+        The fit is the share of words that the model has seen in that language, with
+        one more word counted as seen, so that a few unseen words alone say little.
+        NO_LANGUAGE and zeros without a letter.
+        """
         words = WORD.findall((text or "").lower())
         if not words or not self.languages:
-            return NO_LANGUAGE, 0.0
+            return NO_LANGUAGE, 0.0, 0.0
         if len(self.seen) > self.most_remembered:
             self.seen.clear()
         for word in set(words).difference(self.seen):
-            self.seen[word] = self.word(word)
-        total = np.sum(list(map(self.seen.__getitem__, words)), axis=0)
-        share = np.exp(total - total.max())
-        return self.languages[int(total.argmax())], float(share.max() / share.sum())
+            place = self.seen[word] = len(self.seen)
+            if place >= len(self.remembered):
+                self.remembered = np.resize(self.remembered, (2 * place + 1024, 2 * len(self.languages)))
+            self.remembered[place] = np.concatenate([self.word(word), self.occurs(word)])
+        places = np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
+        total, known = np.split(self.remembered.take(places, axis=0).sum(0), 2)
+        share, best = np.exp(total - total.max()), int(total.argmax())
+        return self.languages[best], float(share.max() / share.sum()), float((known[best] + 1) / (len(words) + 1))
 
 
 def _log_shares(counts: DataFrame, key: str, languages: list[str]) -> Frequencies:
@@ -73,7 +89,7 @@ def _log_shares(counts: DataFrame, key: str, languages: list[str]) -> Frequencie
     at = [places.setdefault(k, len(places)) for k in rows[key]]
     values = np.full((len(places), len(languages)), 0.5)
     np.add.at(values, (np.array(at, int), rows["lang"].map(languages.index).to_numpy(int)), rows["n"].to_numpy(float))
-    return Frequencies(places, np.log(values / values.sum(0)).astype(np.float32))
+    return Frequencies(places, np.log(values / values.sum(0)).astype(np.float32), (values > 0.5).astype(np.float32))
 
 
 def learn_languages(
@@ -119,21 +135,21 @@ def learn_languages(
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1); all of each ``text`` is read, and nothing else."""
+    """``docs`` with ``lang_pred``, ``score`` and ``fit`` (both 0 to 1); all of each ``text`` is read, and nothing else."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    names = [c for c in docs.columns if c not in ("lang_pred", "score", "fit")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.predict(t) for t in batch["text"].to_pylist()]
-            languages, scores = zip(*found, strict=True) if found else ((), ())
+            languages, scores, fits = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in names), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                [*names, "lang_pred", "score"],
+                [*(batch[c] for c in names), pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64())],
+                [*names, "lang_pred", "score", "fit"],
             )
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*names).schema)
-    return docs.select(*names).mapInArrow(predict, f"{columns}, lang_pred string, score double")
+    return docs.select(*names).mapInArrow(predict, f"{columns}, lang_pred string, score double, fit double")
 
 
 def held_out(id_col: str = "doc_id", folds: int = 5):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import languages, licenses, matrices, mixing, packing, quality, sharding, similarity, vectors, warc
 from quarry.llm.tokens import TextTokenizer, tokenizer_definition
 
@@ -182,6 +183,15 @@ def test_kept_words_have_their_counts_in_all_languages(spark):
     assert np.exp(der - the) == pytest.approx(5.5 / 2.5, rel=1e-3)
 
 
+def test_texts_in_an_unlearned_language_go(spark):
+    texts = [("the cat and the dog play in the garden", "en"), ("der hund und die katze spielen im garten", "de")]
+    rows = [(i, *texts[i % 2]) for i in range(20)]
+    rows += [(20, "lapset leikkivät pihalla kun vanhemmat valmistavat illallista ja puhuvat päivästä", None), (21, "dogs", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, "").collect()}
+    assert kept == {*range(20), 21}
+
+
 def test_nearest_equal_brute_force(spark):
     values = np.random.default_rng(3).normal(size=(300, 8)).astype(np.float32)
     values[7] = values[9]
