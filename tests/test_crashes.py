@@ -2,15 +2,15 @@
 
 from quarry.operators.graph import connected_components
 from quarry.sources.inspection_rows import REJECT_COLUMNS, write_load
-from quarry.streaming.tables import read_append_table, write_batch
+from quarry.streaming.tables import append, read_append_table, write_batch
 
 
 def test_replayed_batch_ignores_what_a_crash_left(spark, tmp_dir):
     spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_dir}/t/batch=0/try-a")
     assert read_append_table(spark, f"{tmp_dir}/t", spark.range(0).schema).count() == 0
     for _ in range(2):
-        write_batch(spark.range(10), f"{tmp_dir}/t", 0)
-    write_batch(spark.range(10, 15), f"{tmp_dir}/t", 1)
+        write_batch(spark.range(10), f"{tmp_dir}/t", 0, ["id"], append)
+    write_batch(spark.range(10, 15), f"{tmp_dir}/t", 1, ["id"], append)
     assert sorted(r.id for r in read_append_table(spark, f"{tmp_dir}/t").collect()) == list(range(15))
 
 
