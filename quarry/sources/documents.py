@@ -9,7 +9,9 @@ keeps ``price`` as text, and the typed collection carries one numeric
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +81,37 @@ def scan_json_documents(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of a JSON Lines export, with the fields that are null and those that are missing.
+
+    Each line is parsed once into a variant, which keeps the two apart; a line that
+    isn't JSON is an error. Integers and dates may be plain or wrapped
+    (``{"$numberInt": ...}``, ``{"$date": ...}``). ``price`` becomes
+    ``price_value``. ``null_fields`` lists the fields with an explicit null, and
+    ``missing_fields`` those that the document lacks, both in binary order.
+    """
+    docs = spark.read.text(path).select(F.parse_json("value").alias("doc"))
+    names = sorted(RAW_SCHEMA.names)
+
+    def text(name: str, *wrappers: str) -> Column:
+        paths = [f"$.{name}['{w}']" for w in wrappers] + [f"$.{name}"]
+        return F.coalesce(*[F.try_variant_get("doc", p, "string") for p in paths])
+
+    def typed(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.IntegerType):
+            return text(field.name, "$numberInt", "$numberLong").try_cast("int").alias(field.name)
+        if isinstance(field.dataType, T.TimestampNTZType):
+            return F.regexp_replace(text(field.name, "$date"), "Z$", "").try_cast("timestamp_ntz").alias(field.name)
+        return price_value(text("price")).alias("price_value") if field.name == "price" else text(field.name).alias(field.name)
+
+    def listed(test: Callable[[Column], Column]) -> Column:
+        fields = [F.when(test(F.try_variant_get("doc", f"$.{name}", "variant")), F.lit(name)) for name in names]
+        return F.array_compact(F.array(*fields))
+
+    nulls, missing = listed(F.is_variant_null), listed(lambda value: value.isNull())
+    return docs.select(*map(typed, RAW_SCHEMA), nulls.alias("null_fields"), missing.alias("missing_fields"))
+
+
 def load_bestsellers(raw: DataFrame) -> DataFrame:
     """Typed collection: one row per document, ``price`` replaced by ``price_value``."""
     return raw.select(

@@ -3,7 +3,7 @@
 import os
 
 from quarry.plans import books, restaurants
-from quarry.sources.documents import load_bestsellers, scan_json_documents
+from quarry.sources.documents import load_bestsellers, read_export, scan_json_documents
 from quarry.sources.inspection_rows import scan_csv_rows
 from quarry.sources.sinks import append_lines, read_tsv, write_tsv
 from quarry.sources.xml import read_index_xml, scan_books_xml, write_books_xml, write_index_xml, write_results_xml
@@ -137,3 +137,19 @@ def test_csv_line_numbers_across_splits(spark, tmp_dir):
     want = {(f, i + 2, f"DA{i:07d}", f"NAME {i}, LLC")
             for f, n in (("inspections_201801_000.csv", 1500), ("inspections_201802_000.csv", 700)) for i in range(n)}
     assert got == want
+
+
+def test_export_tells_null_fields_from_missing_ones(spark, tmp_dir):
+    # Made-up documents with plain and wrapped values.
+    lines = [
+        '{"doc_id":"a","title":null,"rank":{"$numberInt":"3"},"price":{"$numberDouble":"9.99"},"bestsellers_date":{"$date":"2018-01-01T00:00:00Z"}}',
+        '{"doc_id":"b","title":"A \\"quoted\\" title\\n","rank":4,"price":26.50,"publisher":"","weeks_on_list":null,"other":1}',
+        '{"doc_id":"c","price":"free","rank":{"$numberInt":"many"},"author":{"first":"x"}}',
+    ]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{tmp_dir}/export")
+    a, b, c = sorted(read_export(spark, f"{tmp_dir}/export").collect(), key=lambda r: r.doc_id)
+    assert (a["rank"], a.price_value, str(a.bestsellers_date), a.null_fields) == (3, 9.99, "2018-01-01 00:00:00", ["title"])
+    assert (b["rank"], b.price_value, b.title, b.publisher, b.null_fields) == (4, 26.5, 'A "quoted" title\n', "", ["weeks_on_list"])
+    assert (c["rank"], c.price_value, c.null_fields) == (None, None, [])
+    assert "title" not in a.missing_fields and "author" in a.missing_fields and a.missing_fields == sorted(a.missing_fields)
+    assert "rank" not in c.missing_fields and "title" in c.missing_fields
