@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import read_table
 
-#: Runs of letters.
+#: Runs of letters, and of other numbers such as ``½``.
 WORD = re.compile(r"[^\W\d_]+")
 NO_LANGUAGE = "und"
 
@@ -68,7 +68,7 @@ class LanguageModel:
         NO_LANGUAGE and zeros without a letter.
         """
         words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
             return NO_LANGUAGE, 0.0, 0.0
         if len(self.seen) > self.most_remembered:
             self.seen.clear()

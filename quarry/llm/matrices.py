@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.rows import stored
 from quarry.llm.tokens import TextTokenizer, cut, tokenizer_definition
 from quarry.session import read_table
 
@@ -147,5 +148,5 @@ def packed_matrices(
 
 
 def document_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as packed matrices of 1024 ids a row."""
-    return packed_matrices(read_table(spark, tables_dir, "documents"))
+    """All documents as packed matrices of 1024 ids a row, written by the tasks that pack them and read back."""
+    return stored(packed_matrices(read_table(spark, tables_dir, "documents")), "token-matrices")

@@ -75,7 +75,8 @@ def settling(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The function that rounds the fractions of one block."""
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "key", "row"])
+        # The longest documents come first, so that the last fraction, which only chance settles, is a short one's.
+        group = group.sort_values(["size", "key", "row"], ascending=[False, True, True])
         seed = crc32(f"{group['source'].iloc[0]}|{group['block'].iloc[0]}|{last}".encode())
         return group.assign(fraction=pivotal(group["fraction"].to_numpy(), np.random.default_rng(seed), last))
 

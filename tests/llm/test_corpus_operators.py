@@ -159,10 +159,29 @@ def test_mix_is_near_its_targets_and_repeats(docs, none):
     assert mixing.mix_sources(none, mixing.word_count()).count() == 0
 
 
+def test_mix_takes_close_to_the_target_of_every_source(spark):
+    draw = random.Random(9)
+    rows = [(i, "w " * int(draw.paretovariate(1.1) * 20 % 3000), None, f"s{i % 5}", None) for i in range(1500)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), mixing.word_count()).toPandas()
+    mixed["taken"] = mixed["size"] * mixed["copies"]
+    for _, source in mixed.groupby("source"):
+        assert source["taken"].sum() == pytest.approx(source["target"].iloc[0], rel=0.1)  # one document is up to a fifth of a source
+
+
+def test_written_matrices_hold_every_document(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    read_back = matrices.document_matrices(spark, str(tmp_path))
+    assert read_back.inputFiles()
+    columns = ["input_ids", "position_ids", "cu_seqlens", "doc_ids", "starts"]
+    made = matrices.packed_matrices(spark.read.parquet(f"{tmp_path}/documents.parquet")).select(columns)
+    assert sorted(map(str, read_back.select(columns).collect())) == sorted(map(str, made.collect()))
+
+
 def test_languages_by_words_and_ngrams(spark, none):
     rows = [("the cat and the dog", "en"), ("der hund und die katze", "de"), (None, "en")]
     model = languages.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
     assert [model.predict(t)[0] for t in ("the dog", "hunde", "12 !", None)] == ["en", "de", "und", "und"]
+    assert [model.predict(t)[0] for t in ("½ ²", "① Ⅷ ٣", "_", "½the²")] == ["und", "und", "und", "en"]
     assert languages.identify(none, languages.learn_languages(none)).count() == 0
 
 
