@@ -76,11 +76,13 @@ def packed_matrices(
     tokenizer: str | None = None,
     id_col: str = "doc_id",
     most_tokens: int = 8_000_000,
+    binary: str | None = None,
 ) -> DataFrame:
     """One row per sequence of ``capacity`` ids.
 
     ``input_ids`` and ``position_ids`` have ``capacity`` values (``pad_id`` and 0
-    behind the last segment). ``cu_seqlens`` starts at 0 and gives each segment's
+    behind the last segment); with ``binary``, a numpy type such as ``<u2``, they are
+    the bytes of such values instead of arrays. ``cu_seqlens`` starts at 0 and gives each segment's
     end; ``doc_ids`` and ``starts`` tell which document a segment is from and how
     many of its ids come before. A null text counts as empty, so its row has the
     end id alone. Each input partition is packed where it is read, without a
@@ -102,12 +104,21 @@ def packed_matrices(
             matrix[n, : ends[-1][-1]] = np.concatenate([pieces[i] for i in members])
             positions[n, : ends[-1][-1]] = np.concatenate([np.arange(lengths[i]) for i in members])
         listed = lambda values, sizes: pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), values)
-        whole = np.full(len(sequences), capacity)
+
+        def rows(values: np.ndarray) -> pa.Array:
+            if not binary:
+                return listed(pa.array(values.ravel()), np.full(len(values), capacity))
+            if values.max(initial=0) > np.iinfo(binary).max:
+                raise ValueError(f"{values.max()} doesn't fit {binary}")
+            data = values.astype(binary)
+            ends = np.arange(len(values) + 1, dtype=np.int64) * capacity * data.itemsize
+            return pa.Array.from_buffers(pa.large_binary(), len(values), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
+
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(np.arange(first, first + len(sequences))),
-                listed(pa.array(matrix.ravel()), whole),
-                listed(pa.array(positions.ravel()), whole),
+                rows(matrix),
+                rows(positions),
                 listed(pa.array(np.concatenate(ends)), segments + 1),
                 listed(ids.take(pa.array(order)), segments),
                 listed(pa.array(starts[order]), segments),
@@ -140,13 +151,17 @@ def packed_matrices(
             out = flush()
             yield from (out.slice(i, 2048) for i in range(0, len(out), 2048))
 
+    values = "binary" if binary else "array<int>"
     return docs.select(F.col(id_col), F.col("text")).mapInArrow(
         pack,
-        "sequence_id long, input_ids array<int>, position_ids array<int>, cu_seqlens array<int>, "
+        f"sequence_id long, input_ids {values}, position_ids {values}, cu_seqlens array<int>, "
         f"doc_ids array<{kind}>, starts array<long>",
     )
 
 
 def document_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as packed matrices of 1024 ids a row, written by the tasks that pack them and read back."""
-    return stored(packed_matrices(read_table(spark, tables_dir, "documents")), "token-matrices")
+    """All documents as packed matrices of 1024 ids a row, written by the tasks that pack them and read back.
+
+    Ids and positions are rows of 16-bit unsigned little-endian numbers.
+    """
+    return stored(packed_matrices(read_table(spark, tables_dir, "documents"), binary="<u2"), "token-matrices")

@@ -172,9 +172,10 @@ def test_written_matrices_hold_every_document(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     read_back = matrices.document_matrices(spark, str(tmp_path))
     assert read_back.inputFiles()
-    columns = ["input_ids", "position_ids", "cu_seqlens", "doc_ids", "starts"]
+    columns = ["cu_seqlens", "doc_ids", "starts", "input_ids", "position_ids"]
+    numbers = lambda row: [*row[:3], *(np.frombuffer(part, "<u2").tolist() for part in row[3:])]
     made = matrices.packed_matrices(spark.read.parquet(f"{tmp_path}/documents.parquet")).select(columns)
-    assert sorted(map(str, read_back.select(columns).collect())) == sorted(map(str, made.collect()))
+    assert sorted(str(numbers(r)) for r in read_back.select(columns).collect()) == sorted(str(list(r)) for r in made.collect())
 
 
 def test_languages_by_words_and_ngrams(spark, none):
