@@ -8,7 +8,7 @@ what is left is packed into sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import languages, mixing, packing, quality, similarity
@@ -20,12 +20,19 @@ from quarry.session import read_table
 LEAST_FIT = 0.2
 
 
+def set_aside(docs: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with its columns called like one of ``names`` renamed, and what to select to get all of them back."""
+    other = {c: f"__own_{c}" for c in docs.columns if c.lower() in names}
+    return docs.withColumnsRenamed(other), [F.col(other.get(c, c)).alias(c) for c in docs.columns]
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text fits a known language and is more likely in it than in all others together."""
     model = languages.learn_languages(docs.where(~languages.held_out()).select("text", "lang"))
-    found = languages.identify(docs, model)
+    rows, own = set_aside(docs, ("lang_pred", "score", "fit"))
+    found = languages.identify(rows, model)
     known = (F.col("lang_pred") != languages.NO_LANGUAGE) & (F.col("score") > 0.5) & (F.col("fit") >= LEAST_FIT)
-    return found.where(known).select(docs.columns)
+    return found.where(known).select(own)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,9 +50,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as many times as the mix of sources takes it."""
-    mixed = mixing.mix_sources(docs, mixing.word_count())
+    rows, own = set_aside(docs, ("size", "source_size", "target", "copies"))
+    mixed = mixing.mix_sources(rows, mixing.word_count())
     times = F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("__copy")
-    return mixed.select(*docs.columns, times).drop("__copy")
+    return mixed.select(*own, times).drop("__copy")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
