@@ -4,7 +4,8 @@ Texts are cut into overlapping blocks of words. A block matches a wording when i
 holds at least a given share of the wording's different words. Words are ordered
 by how many documents have them, the rarest first: a block that matches must have
 one of a wording's first few words, must have enough words of wordings at all, and
-must still be able to reach the share from the place of the first common word.
+must still be able to reach the share from the place of the first common word. In a
+block that matches, the words must also stand about as close as in the wording.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from quarry.session import read_table
 #: Phrases that name a license by themselves.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Usual wordings of notices, up to half a block long, and their labels.
+#: Usual wordings of notices and their labels.
 WORDINGS = [
     ("apache", "licensed under the apache license version 2 0"),
     ("apache", "you may not use this file except in compliance with the license"),
@@ -80,8 +81,12 @@ def license_notices(
     are the smallest and largest of them (null: none). ``labels`` adds those of
     matching ``wordings``; ``score`` is the best share of a wording found, 1 for a
     phrase, else 0. Both label columns are sorted, joined by commas, and may be
-    empty. A null text counts as empty. Blocks overlap by half, so a notice of up
-    to ``block / 2`` words stands whole in one.
+    empty. A null text counts as empty.
+
+    A wording of n words matches where ``share`` of its different words stand
+    within n / ``share`` words. Blocks overlap by half, so each such stretch stands
+    whole in one; wordings longer than half a ``block`` get blocks of twice, four
+    times and so on that many words.
     """
     spark = docs.sparkSession
     spaced = docs.select(F.col(id_col).alias("id"), spaced_words(F.coalesce("text", F.lit(""))).alias("spaced"))
@@ -91,31 +96,46 @@ def license_notices(
     ordered = [(label, sorted(set(text.split(" ")), key=known.index)) for label, text in wordings]
     needed = [ceil(share * len(terms) - 1e-9) for _, terms in ordered]
     prefixes = [terms[: len(terms) - n + 1] for (_, terms), n in zip(ordered, needed, strict=True)]
+    spans = [ceil(len(text.split(" ")) / share - 1e-9) for _, text in wordings]
+    halves = [block // 2 << max(0, (-(-n // (block // 2)) - 1).bit_length()) for n in spans]
     index = spark.createDataFrame(
-        [(t, *x, n) for x, n, prefix in zip(ordered, needed, prefixes, strict=True) for t in prefix],
-        "term string, label string, terms array<string>, needed int",
+        [(t, half, *x, n, m) for half, x, n, m, prefix in zip(halves, ordered, needed, spans, prefixes, strict=True) for t in prefix],
+        "term string, half int, label string, terms array<string>, needed int, span int",
     )
     first = F.array(*(F.lit(t) for t in known if any(t in prefix for prefix in prefixes)))
 
     named = reduce(lambda a, b: a | b, (F.contains("spaced", F.lit(f" {p} ")) for p in phrases))
     places = F.flatten(F.array(*(labelled_places(F.col("words"), p, label) for p, label in phrases.items())))
-    half = block // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(half))
     in_order = F.array(*map(F.lit, known))
-    blocks = F.transform(starts, lambda i: F.array_intersect(in_order, F.slice("words", i, F.lit(block))))
+
+    def blocks(half: int) -> Column:
+        """``(half, start, held)`` of the blocks of twice ``half`` words that hold the first words of a wording."""
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(half))
+        held = lambda i: F.array_intersect(in_order, F.slice("words", i, F.lit(2 * half)))
+        every = F.transform(starts, lambda i: F.struct(F.lit(half).alias("half"), i.alias("start"), held(i).alias("held")))
+        return F.filter(every, lambda b: F.arrays_overlap(b["held"], first))
+
     based = split.select(
         F.monotonically_increasing_id().alias("row"),
         "id",
         F.size("words").cast("long").alias("n_words"),
         F.when(named, places).alias("places"),
-        F.when(F.arrays_overlap("words", first), F.filter(blocks, lambda b: F.arrays_overlap(b, first))).alias("blocks"),
+        F.when(F.arrays_overlap("words", first), F.concat(*map(blocks, sorted(set(halves))))).alias("blocks"),
+        "words",
     )
-    held = based.select("row", "id", "n_words", "places", F.explode_outer("blocks").alias("held"))
+    held = based.select("row", "id", "n_words", "places", "words", F.explode_outer("blocks").alias("block"))
+    stretch = F.slice("words", F.col("block.start"), 2 * F.col("block.half")).alias("stretch")
+    held = held.select("row", "id", "n_words", "places", "block.half", "block.held", stretch)
     terms = held.select("*", F.posexplode_outer("held").alias("at", "term"))
     common = F.size(F.array_intersect("terms", "held"))
     # If a term is the first that both have, a match needs enough known words from there on.
     able = F.size("held") - F.col("at") >= F.col("needed")
-    found = terms.join(F.broadcast(index), "term", "left").withColumn("match", able & (common >= F.col("needed")))
+    close = F.exists(
+        F.sequence(F.lit(1), F.size("stretch")),
+        lambda i: F.size(F.array_intersect("terms", F.slice("stretch", i, F.col("span")))) >= F.col("needed"),
+    )
+    match = F.when(able & (common >= F.col("needed")), close)
+    found = terms.join(F.broadcast(index), ["term", "half"], "left").withColumn("match", match)
     per_row = found.groupBy("row", "id", "n_words", "places").agg(
         F.collect_set(F.when(F.col("match"), F.col("label"))).alias("added"),
         F.max(F.when(F.col("match"), common / F.size("terms"))).alias("share"),

@@ -172,7 +172,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, pieces_per_task: int =
     """``pieces`` with ``sequence_id`` and ``offset``; every row needs a ``length`` from 1 to ``capacity``.
 
     Rows are dealt evenly, whatever their keys, so each task packs about
-    ``pieces_per_task`` of them; tasks number their sequences apart.
+    ``pieces_per_task`` of them; tasks number their sequences apart. A task packs
+    its rows in a fixed order, so one that is repeated finds the same places.
     """
     pieces = cut_lineage(pieces)
     tasks = max(1, -(-pieces.count() // pieces_per_task))
@@ -185,7 +186,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, pieces_per_task: int =
             yield from table.append_column("sequence_id", [place]).append_column("offset", [offset]).to_batches()
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(tasks).mapInArrow(packed, f"{columns}, sequence_id long, offset long")
+    return pieces.repartition(tasks).sortWithinPartitions("length", *pieces.columns).mapInArrow(packed, f"{columns}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ long and short texts compare; it is kept where the score reaches a fixed bound.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -22,6 +23,7 @@ from quarry.session import read_table
 WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 #: N-grams that each bucket has on both sides beforehand, so that buckets seen a few times say little.
+#: They weigh as much as the mean number of copies of a trusted text: what is only repeated says nothing new.
 PRIOR = 5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -81,19 +83,26 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, n_buckets: int, id_col: s
     """Log ratio of the trusted to the raw share of each bucket, counted over all of ``docs``.
 
     ``trusted`` has a bounded number of ids. Each task sends one row per bucket
-    at most, and ``n_buckets`` rows reach the driver. Without trusted documents all weights are 0.
+    at most, and one per trusted text under a negative number made from its
+    checksum; their sums reach the driver. A table and several copies of it give
+    the same weights. Without trusted documents all weights are 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, n_buckets), np.int64)
+        copies: Counter[int] = Counter()
         for batch in batches:
             for text, good in zip(batch["text"].to_pylist(), batch["trusted"].to_pylist(), strict=True):
-                found = np.bincount(buckets(*word_numbers((text or "").encode().split()), n_buckets), minlength=n_buckets)
+                raw = (text or "").encode()
+                found = np.bincount(buckets(*word_numbers(raw.split()), n_buckets), minlength=n_buckets)
                 totals[0] += found
                 if good:
                     totals[1] += found
+                    copies[-1 - crc32(raw)] += 1
         used = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *totals[:, used])], ["bucket", "raw", "good"])
+        texts = np.array(list(copies.items()), np.int64).reshape(-1, 2).T
+        values = np.hstack([np.vstack([used, totals[:, used]]), texts[[0, 1, 1]]])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in values], ["bucket", "raw", "good"])
 
     marked = docs.select(F.col(id_col), F.col("text")).join(
         F.broadcast(trusted.select(id_col, F.lit(True).alias("trusted"))), id_col, "left"
@@ -105,12 +114,17 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, n_buckets: int, id_col: s
         .agg(F.sum("raw"), F.sum("good"))
     )
     raw, good = np.zeros(n_buckets), np.zeros(n_buckets)
+    copies = []
     for bucket, n_raw, n_good in sums.collect():
-        raw[bucket], good[bucket] = n_raw, n_good
+        if bucket < 0:
+            copies.append(n_good)
+        else:
+            raw[bucket], good[bucket] = n_raw, n_good
     if not good.any():
         return np.zeros(n_buckets)
     expected = raw * (good.sum() / raw.sum())
-    return np.log((good + PRIOR) / (expected + PRIOR))
+    prior = PRIOR * np.mean(copies)
+    return np.log((good + prior) / (expected + prior))
 
 
 @dataclass

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -59,6 +60,14 @@ def test_packed_pieces_cover_each_document(docs, none):
     assert packing.pack_pieces(packing.token_pieces(none)).count() == 0
 
 
+def test_packing_does_not_depend_on_the_order_of_rows(docs):
+    places = []
+    for order in ("doc_id", F.desc("doc_id")):
+        pieces = packing.token_pieces(docs.where("doc_id <> 3").orderBy(order))
+        places.append({r[:2]: r[5:] for r in packing.pack_pieces(pieces, pieces_per_task=10**6).collect()})
+    assert places[0] == places[1]
+
+
 def test_matrices_give_the_ids_back(docs, none):
     fast = TextTokenizer(tokenizer_definition())
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
@@ -96,6 +105,19 @@ def test_quality_drops_symbols_and_keeps_prose(spark, none):
     assert quality.quality_rules(none, quality.learn_rules(none, labels)).count() == 0
 
 
+def test_copies_of_a_whole_table_change_no_verdict(spark):
+    draw = random.Random(6)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6)) % 3000}" for _ in range(80)) for _ in range(120)]
+    rows = [(i, t if i % 3 else t.replace(" w1", " #"), None, None, None) for i, t in enumerate(texts)]
+    found = []
+    for copies in (1, 10):
+        ids = [(i + 1000 * c, int(i % 3 > 0), 0) for i in range(60) for c in range(copies)]
+        docs = spark.createDataFrame([(i + 1000 * c, *rest) for i, *rest in rows for c in range(copies)], SCHEMA)
+        rules = quality.learn_rules(docs, spark.createDataFrame(ids, "doc_id long, quality int, toxic int"))
+        found.append(rules.weights)
+    assert found[0].any() and np.allclose(*found)
+
+
 @pytest.mark.parametrize(("size", "threshold"), [(3, 0.9), (5, 0.8)])
 def test_components_equal_brute_force(spark, size, threshold):
     draw = random.Random(size)
@@ -149,6 +171,33 @@ def test_license_notices(spark, none):
     assert licenses.license_notices(none).count() == 0
 
 
+def test_wordings_of_any_length_are_found_where_their_words_stand_together(spark):
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    wordings = [(f"l{n}", " ".join(draw.sample(words, n))) for n in (4, 9, 30, 44, 120)]
+    texts = ["We released many tools under the old roof, and the mint, mit and others, want a license for them"]
+    for _, wording in wordings:
+        for changes in (0, 1, 4, 12):
+            notice = wording.split(" ")
+            for _ in range(changes):
+                notice[draw.randrange(len(notice))] = "other"
+            around = draw.choices(words, k=draw.randrange(200))
+            at = draw.randrange(len(around) + 1)
+            texts.append(" ".join([*around[:at], *notice, *around[at:]]))
+    want = []
+    for text in texts:
+        found, labels = text.split(" "), []
+        for label, wording in wordings:
+            terms, span = set(wording.split(" ")), -(-10 * len(wording.split(" ")) // 9)
+            if any(10 * len(terms & set(found[i : i + span])) >= 9 * len(terms) for i in range(len(found))):
+                labels.append(label)
+        want.append(",".join(sorted(labels)))
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    labels = {r.doc_id: r.labels for r in licenses.license_notices(docs, wordings).collect()}
+    assert labels == dict(enumerate(want)) and sum(map(bool, want)) > 8
+    assert licenses.license_notices(docs.where("doc_id = 0")).first().labels == ""
+
+
 def test_mix_is_near_its_targets_and_repeats(docs, none):
     first = mixing.mix_sources(docs, mixing.word_count()).toPandas()
     again = mixing.mix_sources(docs, mixing.word_count()).toPandas()
@@ -203,6 +252,16 @@ def test_kept_words_have_their_counts_in_all_languages(spark):
     assert np.exp(der - the) == pytest.approx(5.5 / 2.5, rel=1e-3)
 
 
+def test_stages_keep_columns_named_like_the_operators_own(spark):
+    text = "the quick brown fox jumps over the lazy dog again and again"
+    rows = [(i, text, "en", f"s{i % 2}", "mine", "my size", "my fit") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score string, size string, fit string")
+    for stage in (corpus_pipeline.in_known_language, corpus_pipeline.mixed_by_source):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.select("score", "size", "fit").collect()} == {("mine", "my size", "my fit")}
+
+
 def test_texts_in_an_unlearned_language_go(spark):
     texts = [("the cat and the dog play in the garden", "en"), ("der hund und die katze spielen im garten", "de")]
     rows = [(i, *texts[i % 2]) for i in range(20)]
