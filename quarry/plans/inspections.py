@@ -217,6 +217,30 @@ def inspector_workload(current: DataFrame) -> DataFrame:
     )
 
 
+def inspector_peer_scores(current: DataFrame) -> DataFrame:
+    """Per inspector: their mean score, and the mean that other inspectors gave the same facilities.
+
+    Every inspection that another inspector's can be compared with counts once,
+    however many those are. Scores are summed per facility and inspector first, so
+    what others gave is the facility's total less the inspector's own part.
+    """
+    parts = current.groupBy("facility_id", "employee_id").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("score"))
+    facility = Window.partitionBy("facility_id")
+    others = F.sum("n").over(facility) - F.col("n")
+    peer_score = (F.sum("score").over(facility) - F.col("score")) / others
+    compared = parts.select("employee_id", "n", "score", F.when(others > 0, peer_score).alias("peer_score"))
+    total = F.sum("n")
+    return (
+        compared.where(F.col("peer_score").isNotNull())
+        .groupBy("employee_id")
+        .agg(
+            total.alias("num_inspections"),
+            (F.sum("score") / total).alias("avg_score"),
+            (F.sum(F.col("n") * F.col("peer_score")) / total).alias("avg_peer_score"),
+        )
+    )
+
+
 def facility_name_variants(kept: DataFrame) -> DataFrame:
     """Facilities whose rows spell the name in more than one exact way."""
     spellings = kept.groupBy("facility_id", "facility_name").agg(F.count(F.lit(1)).alias("__n"))
@@ -422,6 +446,11 @@ def inspector_workload_job(spark: SparkSession, root: str) -> DataFrame:
     return inspector_workload(current_of(spark, root))
 
 
+def inspector_peer_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """How each inspector scores compared with others at the same facilities, to find lenient and strict ones."""
+    return inspector_peer_scores(current_of(spark, root))
+
+
 def facility_name_variants_job(spark: SparkSession, root: str) -> DataFrame:
     """Facilities with more than one spelling of their name."""
     return facility_name_variants(kept_inspections(spark, root))
@@ -659,6 +688,18 @@ SELECT employee_id, CAST(year(activity_date) AS INTEGER) AS year, CAST(count(*)
 FROM current_inspections GROUP BY 1, 2
 """
 
+INSPECTOR_PEER_SCORES_SQL = KEPT_ROWS_SQL + """
+, peers AS (
+  SELECT i.serial_number, i.employee_id, any_value(i.score) AS score, avg(CAST(p.score AS DOUBLE)) AS peer_score
+  FROM current_inspections i
+  JOIN current_inspections p ON p.facility_id = i.facility_id AND p.employee_id <> i.employee_id
+  GROUP BY 1, 2
+)
+SELECT employee_id, CAST(count(*) AS BIGINT) AS num_inspections, avg(CAST(score AS DOUBLE)) AS avg_score,
+       favg(peer_score) AS avg_peer_score
+FROM peers GROUP BY 1
+"""
+
 FACILITY_NAME_VARIANTS_SQL = KEPT_ROWS_SQL + """
 SELECT facility_id, list_sort(list_distinct(list(facility_name))) AS spellings, CAST(count(*) AS BIGINT) AS num_rows
 FROM kept_inspections GROUP BY facility_id HAVING count(DISTINCT facility_name) > 1

@@ -53,17 +53,27 @@ def _typed(raw: DataFrame, int_columns: list[str]) -> dict[str, Column]:
     return typed
 
 
+def inspection_fault() -> Column:
+    """The first check that a raw inspection row fails (NULL for kept rows)."""
+    return (
+        F.when(~is_serial("serial_number"), F.lit("bad_serial"))
+        .when(datetime_ntz("activity_date").isNull(), F.lit("bad_date"))
+        .when(score_0_100("score").isNull(), F.lit("bad_score"))
+    )
+
+
+def violation_fault() -> Column:
+    """The first check that a raw violation row fails (NULL for kept rows)."""
+    points_ok = (strip_ws("points") == F.lit("")) | int_text("points").isNotNull()
+    return F.coalesce(inspection_fault(), F.when(~F.coalesce(points_ok, F.lit(False)), F.lit("bad_points")))
+
+
 def inspections_with_reason(raw: DataFrame) -> DataFrame:
     """Typed inspection rows plus ``reason`` (NULL for kept rows) and the raw score/date text."""
     typed = _typed(raw, ["service_code", "program_element_pe"])
-    reason = (
-        F.when(~is_serial("serial_number"), F.lit("bad_serial"))
-        .when(typed["activity_date"].isNull(), F.lit("bad_date"))
-        .when(typed["score"].isNull(), F.lit("bad_score"))
-    )
     return raw.select(
         *[typed[c].alias(c) for c in INSPECTION_COLUMNS],
-        reason.alias("reason"),
+        inspection_fault().alias("reason"),
         F.col("score").alias("raw_score"),
         F.col("activity_date").alias("raw_date"),
     )
@@ -72,17 +82,9 @@ def inspections_with_reason(raw: DataFrame) -> DataFrame:
 def violations_with_reason(raw: DataFrame) -> DataFrame:
     """Typed violation rows (all source columns) plus ``reason`` and raw score/date text."""
     typed = _typed(raw, ["points", "service_code", "program_element_pe"])
-    points_text = strip_ws("points")
-    points_ok = (points_text == F.lit("")) | typed["points"].isNotNull()
-    reason = (
-        F.when(~is_serial("serial_number"), F.lit("bad_serial"))
-        .when(typed["activity_date"].isNull(), F.lit("bad_date"))
-        .when(typed["score"].isNull(), F.lit("bad_score"))
-        .when(~F.coalesce(points_ok, F.lit(False)), F.lit("bad_points"))
-    )
     return raw.select(
         *[typed[c].alias(c) for c in [*VIOLATION_SOURCE_COLUMNS, "src_file", "src_line"]],
-        reason.alias("reason"),
+        violation_fault().alias("reason"),
         F.col("score").alias("raw_score"),
         F.col("activity_date").alias("raw_date"),
     )

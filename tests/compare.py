@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["inspections", "violations", "bestsellers", "sells", "frequents", "likes", "books", "search_requests"]
+RAW_TABLES = ["inspections", "violations", "bestsellers", "sells", "frequents", "likes", "books", "search_requests", "search_log"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
