@@ -44,9 +44,13 @@ def current_inspections(kept: DataFrame, columns: list[str] | None = None) -> Da
     return latest_by_key(kept, "serial_number", ["src_file", "src_line"], cols).select(*cols)
 
 
-def collapse_repeats(violations: DataFrame) -> DataFrame:
-    """Violation rows with full repeats (equal apart from src_file, src_line) collapsed to one."""
-    return violations.dropDuplicates([c for c in violations.columns if c not in ("src_file", "src_line")])
+def collapse_repeats(violations: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the violation rows, with full repeats (equal apart from src_file, src_line) collapsed to one.
+
+    Rows are compared by a SHA-256 digest of all their values, so that tasks keep that instead of long texts.
+    """
+    values = F.struct(*[F.col(c).cast("string") for c in violations.columns if c not in ("src_file", "src_line")])
+    return violations.select(F.unhex(F.sha2(F.to_json(values), 256)).alias("__row"), *columns).distinct().drop("__row")
 
 
 def avg_score_by_grade(kept: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def repeat_violation_facilities(violations: DataFrame, min_inspections: int = 3)
 def violation_code_top_k(violations: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most cited codes per calendar year, ties broken by code."""
     counts = (
-        collapse_repeats(violations)
+        collapse_repeats(violations, ["activity_date", "violation_code"])
         .groupBy(F.year("activity_date").alias("year"), "violation_code")
         .agg(F.count(F.lit(1)).alias("num_citations"))
     )
@@ -173,7 +177,7 @@ def violation_code_top_k(violations: DataFrame, k: int = 5) -> DataFrame:
 def violation_points_by_code(violations: DataFrame) -> DataFrame:
     """Per violation code and calendar year: citations, citations with points, total and mean points."""
     return (
-        collapse_repeats(violations)
+        collapse_repeats(violations, ["activity_date", "violation_code", "points"])
         .groupBy("violation_code", F.year("activity_date").alias("year"))
         .agg(
             F.count(F.lit(1)).alias("num_citations"),
@@ -407,7 +411,7 @@ def facilities_with_violation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def inspection_violation_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Per inspection: score, distinct citations and total points."""
-    violations = collapse_repeats(kept_violations(spark, root))
+    violations = collapse_repeats(kept_violations(spark, root), ["serial_number", "row_id", "points"])
     return inspection_violation_summary(current_of(spark, root), violations)
 
 
