@@ -45,18 +45,13 @@ def drinkers_without_likes(frequents: DataFrame, likes: DataFrame) -> DataFrame:
 def liked_and_available(likes: DataFrame, frequents: DataFrame, sells: DataFrame) -> DataFrame:
     """Distinct ``(drinker, beer)``: a liked beer sold at some bar the drinker visits.
 
-    Inputs are de-duplicated first. Each drinker's likes are paired with the
-    same drinker's visits (a per-person product, small for every drinker), and
-    the ``(bar, beer)`` pairs are then kept by a semi join with the distinct
-    offers. Pairing through the beer or the bar instead would multiply a
-    popular beer's fans by all bars selling it, or a popular bar's visitors by
-    its whole menu.
+    Each visit takes the drinker's liked beers along to the bar as one array, and
+    keeps those on its menu. So there is a row per visit, not one per visit and beer.
     """
-    liked = likes.select("drinker", "beer").distinct()
-    visits = frequents.select("drinker", "bar").distinct()
-    offers = sells.select("bar", "beer").distinct()
-    candidates = liked.join(visits, "drinker")
-    return candidates.join(offers, ["bar", "beer"], "left_semi").select("drinker", "beer").distinct()
+    liked = likes.groupBy("drinker").agg(F.collect_set("beer").alias("beers"))
+    menus = sells.groupBy("bar").agg(F.collect_set("beer").alias("menu"))
+    visits = frequents.select("drinker", "bar").distinct().join(liked, "drinker").join(menus, "bar")
+    return visits.select("drinker", F.explode(F.array_intersect("beers", "menu")).alias("beer")).distinct()
 
 
 def bar_beer_menu(sells: DataFrame) -> DataFrame:

@@ -52,3 +52,18 @@ def test_cross_joins_have_a_one_row_side(spark, root):
     plan = plan_of(inspections.clean_facilities_job(spark, root))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" in plan
+
+
+def test_liked_beers_meet_menus_once_per_visit(spark, root):
+    joins = [line for line in plan_of(bars.liked_and_available(*bars_rows(spark, root))).splitlines() if "Join" in line]
+    assert len(joins) == 2 and not any("beer" in line for line in joins)
+
+
+def bars_rows(spark, root):
+    return bars._likes(spark, root), bars._frequents(spark, root), bars._sells(spark, root)
+
+
+@pytest.mark.parametrize("job", [inspections.violation_code_top_k_job, inspections.violation_points_by_code_job])
+def test_repeated_citations_are_compared_without_their_texts(spark, root, job):
+    lines = plan_of(job(spark, root)).splitlines()
+    assert not any("facility_name" in line for line in lines if "Aggregate(" in line)
