@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.graph import bipartite_start, connected_components, pagerank
 from quarry.operators.relational import count_if_all, top_k_per_group
+from quarry.operators.suggest import best_new_items
 from quarry.session import cut_lineage, read_table, run_folder
 from quarry.sources.delimited import parse_frequents, parse_likes, parse_sells, rejected_lines
 from quarry.sources.sinks import write_tsv
@@ -83,23 +84,14 @@ def recommend_beers(likes: DataFrame, k: int = 10) -> DataFrame:
 
     Two beers are alike by the number of drinkers who like both over the root of
     the product of their numbers of drinkers. A new beer scores the sum over all
-    beers that the drinker likes. Likenesses are summed before they meet the
-    drinkers, so they are at most one row per pair of beers.
+    beers that the drinker likes. Beers are numbered in name order, so ties go to
+    the first name.
     """
-    liked = likes.select("drinker", "beer").distinct()
-    fans = liked.groupBy("beer").agg(F.count(F.lit(1)).alias("fans"))
-    others = liked.withColumnRenamed("beer", "other")
-    both = liked.join(others, "drinker").where("beer <> other").groupBy("beer", "other").agg(F.count(F.lit(1)).alias("both"))
-    alike = (
-        both.join(fans, "beer")
-        .join(fans.select(F.col("beer").alias("other"), F.col("fans").alias("other_fans")), "other")
-        .select("beer", "other", (F.col("both") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))).alias("alike"))
-    )
-    scored = others.join(alike, "other").groupBy("drinker", "beer").agg(F.round(F.sum("alike"), 9).alias("score"))
-    new = scored.join(liked, ["drinker", "beer"], "left_anti").where("score > 0")
-    return top_k_per_group(new, ["drinker"], [F.col("score").desc(), F.col("beer")], k).select(
-        "drinker", "pos", "beer", "score"
-    )
+    liked = likes.where("drinker IS NOT NULL AND beer IS NOT NULL").select("drinker", "beer").distinct()
+    in_order = liked.select("beer").distinct().repartitionByRange("beer").sortWithinPartitions("beer")
+    names = cut_lineage(in_order.withColumn("item", F.monotonically_increasing_id()))
+    owners = liked.join(names, "beer").groupBy(F.col("drinker").alias("owner")).agg(F.collect_list("item").alias("items"))
+    return best_new_items(owners, k).join(names, "item").select(F.col("owner").alias("drinker"), "pos", "beer", "score")
 
 
 def bar_communities(frequents: DataFrame) -> DataFrame:

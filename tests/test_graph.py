@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from quarry.operators import suggest
 from quarry.operators.graph import bipartite_start, connected_components, pagerank
 from quarry.plans import bars
 
@@ -98,3 +99,22 @@ def test_bipartite_start_has_fixed_point_side_masses(spark):
     exact = exact_pagerank(sym)
     assert sum(start.values()) == pytest.approx(1.0)
     assert start["d1"] + start["d2"] == pytest.approx(exact["d1"] + exact["d2"])
+
+
+def test_suggestions_are_the_same_in_many_groups_and_blocks(spark, monkeypatch):
+    likes = [(f"d{n % 23}", f"b{n * n % 17:02d}") for n in range(150)]
+    df = spark.createDataFrame(likes, "drinker string, beer string")
+    whole = sorted(map(tuple, bars.recommend_beers(df, 3).collect()))
+    monkeypatch.setattr(suggest, "HELD_PER_GROUP", 20)
+    monkeypatch.setattr(suggest, "LIKENESSES_PER_BLOCK", 30)
+    assert whole and sorted(map(tuple, bars.recommend_beers(df, 3).collect())) == whole
+
+
+def test_suggestions_never_put_every_score_in_a_shuffle(spark):
+    likes = spark.createDataFrame([("ann", "Oak"), ("ann", "Elm"), ("bo", "Oak"), ("bo", "Yew")], "drinker string, beer string")
+    got = bars.recommend_beers(likes)
+    assert {(r.drinker, r.pos, r.beer, r.score) for r in got.collect()} == {
+        ("ann", 1, "Yew", 0.707106781), ("bo", 1, "Elm", 0.707106781)
+    }
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(alike" not in plan and "FlatMapCoGroupsInPandas" in plan
