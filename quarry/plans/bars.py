@@ -112,21 +112,26 @@ def bar_communities(frequents: DataFrame) -> DataFrame:
 
 
 def beer_popularity_rank(likes: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of beers on the symmetric drinker-beer graph of distinct likes."""
+    """PageRank of beers on the symmetric drinker-beer graph of distinct likes.
+
+    Drinkers and beers are numbered first, so the many steps join and shuffle numbers, not names.
+    """
     pairs = likes.select(
         F.concat(F.lit("d"), F.col("drinker")).alias("d"), F.concat(F.lit("b"), F.col("beer")).alias("b")
     ).distinct()
-    edges = pairs.select(F.col("d").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("d").alias("dst"))
-    )
-    comps = connected_components(pairs.select(F.col("d").alias("src"), F.col("b").alias("dst")))
-    sided = edges.join(comps.withColumnRenamed("node", "src"), "src").withColumn(
-        "__drinker", F.startswith("src", F.lit("d"))
+    names = pairs.select(F.col("d").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
+    names = cut_lineage(names.withColumn("node", F.monotonically_increasing_id()))
+    numbered = cut_lineage(
+        pairs.join(names.toDF("d", "src"), "d").join(names.toDF("b", "dst"), "b").select("src", "dst")
     )
+    back = numbered.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    edges = numbered.withColumn("__drinker", F.lit(True)).unionByName(back.withColumn("__drinker", F.lit(False)))
+    comps = connected_components(numbered)
+    sided = edges.join(comps.withColumnRenamed("node", "src"), "src")
     start = bipartite_start(sided, "__drinker", "component", damping)
-    ranks = pagerank(edges, damping=damping, initial=start)
-    return ranks.where(F.startswith("node", F.lit("b"))).select(
-        F.substring("node", 2, 1 << 30).alias("beer"), F.col("score")
+    ranks = pagerank(edges.select("src", "dst"), damping=damping, initial=start)
+    return ranks.join(names.where(F.startswith("name", F.lit("b"))), "node").select(
+        F.substring("name", 2, 1 << 30).alias("beer"), F.col("score")
     )
 
 

@@ -118,3 +118,16 @@ def test_suggestions_never_put_every_score_in_a_shuffle(spark):
     }
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "sum(alike" not in plan and "FlatMapCoGroupsInPandas" in plan
+
+
+def test_beer_ranks_iterate_over_numbers_instead_of_names(spark, monkeypatch):
+    seen = []
+
+    def spy(edges, **options):
+        seen.extend(kind for _, kind in edges.dtypes)
+        return pagerank(edges, **options)
+
+    monkeypatch.setattr(bars, "pagerank", spy)
+    likes = spark.createDataFrame([("Oak", "Oak"), ("bo", "Oak")], "drinker string, beer string")
+    assert [r.beer for r in bars.beer_popularity_rank(likes).collect()] == ["Oak"]
+    assert seen == ["bigint", "bigint"]
