@@ -48,9 +48,12 @@ def collapse_repeats(violations: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of the violation rows, with full repeats (equal apart from src_file, src_line) collapsed to one.
 
     Rows are compared by a SHA-256 digest of all their values, so that tasks keep that instead of long texts.
+    They are dealt out by it first: few rows repeat, so a task that reads a large file would only fill its memory
+    by looking for repeats in it.
     """
     values = F.struct(*[F.col(c).cast("string") for c in violations.columns if c not in ("src_file", "src_line")])
-    return violations.select(F.unhex(F.sha2(F.to_json(values), 256)).alias("__row"), *columns).distinct().drop("__row")
+    found = violations.select(F.unhex(F.sha2(F.to_json(values), 256)).alias("__row"), *columns)
+    return found.repartition("__row").distinct().drop("__row")
 
 
 def avg_score_by_grade(kept: DataFrame) -> DataFrame:

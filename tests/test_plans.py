@@ -67,3 +67,11 @@ def bars_rows(spark, root):
 def test_repeated_citations_are_compared_without_their_texts(spark, root, job):
     lines = plan_of(job(spark, root)).splitlines()
     assert not any("facility_name" in line for line in lines if "Aggregate(" in line)
+
+
+def test_tasks_that_read_citations_do_not_compare_them(spark):
+    """A large file's task passes its rows on; each digest's rows are compared after the shuffle."""
+    citations = spark.range(3).selectExpr("'x' AS violation_code", "id AS points", "'a' AS src_file", "id AS src_line")
+    lines = plan_of(inspections.collapse_repeats(citations, ["violation_code"])).splitlines()
+    below_shuffle = lines[max(i for i, line in enumerate(lines) if "Exchange" in line):]
+    assert not any("Aggregate(" in line for line in below_shuffle)
