@@ -75,3 +75,12 @@ def test_tasks_that_read_citations_do_not_compare_them(spark):
     lines = plan_of(inspections.collapse_repeats(citations, ["violation_code"])).splitlines()
     below_shuffle = lines[max(i for i, line in enumerate(lines) if "Exchange" in line):]
     assert not any("Aggregate(" in line for line in below_shuffle)
+
+
+def test_tasks_that_read_books_do_not_find_their_terms(spark):
+    """A catalog in one large file may be read by one task; the work on its texts is dealt over all."""
+    texts = spark.range(3).selectExpr("string(id) AS book_id", "'title' AS field", "'Night Rain' AS text")
+    for job in (books.index_books, books.book_field_tokens):
+        lines = plan_of(job(texts)).splitlines()
+        below_shuffle = lines[max((i for i, line in enumerate(lines) if "Exchange" in line), default=0):]
+        assert not any("explode" in line for line in below_shuffle)

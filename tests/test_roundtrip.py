@@ -58,6 +58,23 @@ def test_xml_index_round_trip_keeps_text_ids(spark, tmp_dir):
     assert read_index_xml(spark, empty).count() == 0
 
 
+def test_xml_index_keywords_longer_than_a_split(spark, tmp_dir):
+    # made-up ids with characters that XML escapes, and tags as text
+    ids = [f"{i:05d}{end}" for i in range(400) for end in ("", ' <book id="x"> & </book>', '<keyword value="y">\n')]
+    rows = [(term, i, field) for term in ("night", "o'neil's", "σοφια") for i in ids for field in ("author", "title")]
+    index = spark.createDataFrame(rows + [("rain", "1", "genre")], "term string, book_id string, field string")
+    path = os.path.join(tmp_dir, "index")
+    write_index_xml(books.book_index_nested(index).coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 8
+        back = read_index_xml(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(back) == sorted(index.collect())
+
+
 def test_xml_catalog_round_trip_untrimmed(spark, tmp_dir):
     catalog = spark.createDataFrame(
         [("007", ["Lee, Ann"], ["\n  Night Rain  \n"], ["Sci-Fi", "Drama"], "5.95", "2001-01-01", ["Rain at night."])],
